@@ -71,3 +71,18 @@ def python_split_literal(text: str | None, sep: str) -> list[str] | None:
 def python_word_tokens(text: str) -> list[str]:
     """Plain-Python form of :func:`word_tokens`."""
     return [t for t in re.split(_NON_WORD, text.lower()) if t]
+
+
+def register_word_tokens(spark, name: str = "word_tokens") -> str:
+    """Register the SQL table function ``name(line)`` -> ``(token, one)``.
+
+    One row per lower-cased ASCII word token of the line, ``one`` always 1;
+    use it with ``LATERAL``: ``SELECT t.token FROM lines, LATERAL name(value) t``.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(line STRING) "
+        "RETURNS TABLE (token STRING, one INT) RETURN "
+        "SELECT token, 1 AS one FROM "
+        f"(SELECT explode(filter(split(lower(line), '{_NON_WORD}', -1), t -> t != '')) AS token)"
+    )
+    return name
