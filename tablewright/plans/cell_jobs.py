@@ -115,3 +115,60 @@ def cells_create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     dump.select(*spark.table(name).columns).write.insertInto(name)
     C.create_cell_table(spark, name, f"{out}/table", families)
     return spark.table(name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
+
+
+# Reference SQL (DuckDB dialect) for the cell queries.
+CURRENT_CELLS_SQL = """
+SELECT rowkey, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier
+                               ORDER BY version DESC, value DESC) AS rn
+  FROM score_cells) WHERE rn = 1
+"""
+
+COLUMN_SCAN_SQL = """
+WITH cur AS (""" + CURRENT_CELLS_SQL + """),
+keys AS (SELECT DISTINCT rowkey FROM score_cells WHERE family = 'cf'),
+v AS (
+  SELECT keys.rowkey, cur.value FROM keys
+  LEFT JOIN cur ON cur.rowkey = keys.rowkey AND cur.family = 'cf' AND cur.qualifier = 'userName')
+SELECT rowkey, value,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN value = '' THEN ['']
+            WHEN rtrim(value, ',') = '' THEN CAST([] AS VARCHAR[])
+            ELSE string_split(rtrim(value, ','), ',') END AS parts
+FROM v
+"""
+
+CELLS_DELETE_SQL = """
+WITH k AS (
+  SELECT rowkey, family, qualifier, count(*) AS k
+  FROM (SELECT DISTINCT * FROM cell_deletes) GROUP BY ALL
+), ranked AS (
+  SELECT c.*, k.k,
+         dense_rank() OVER (PARTITION BY c.rowkey, c.family, c.qualifier ORDER BY c.version DESC) AS r
+  FROM score_cells c LEFT JOIN k USING (rowkey, family, qualifier)
+)
+SELECT rowkey, family, qualifier, value, version FROM ranked WHERE k IS NULL OR r > k
+"""
+
+ROWS_TO_CELLS_SQL = """
+SELECT CAST(id AS VARCHAR) AS rowkey, 'cf' AS family, qualifier, value FROM (
+  SELECT id, name, CAST(age AS VARCHAR) AS age, CAST(phone AS VARCHAR) AS phone, class_name
+  FROM students WHERE id IS NOT NULL
+) UNPIVOT (value FOR qualifier IN (name, age, phone, class_name))
+"""
+
+TOKEN_LOAD_SQL = """
+SELECT token_expires || token_auth_id AS rowkey, 'xx' AS family, 'token_expires' AS qualifier,
+       max(coalesce(CAST(token_status AS VARCHAR), '0')) AS value
+FROM tokens
+WHERE token_expires IS NOT NULL AND token_auth_id IS NOT NULL AND token_expires || token_auth_id <> ''
+GROUP BY 1
+"""
+
+TOKEN_REJECTS_SQL = """
+SELECT *, CASE WHEN token_expires IS NULL OR token_auth_id IS NULL THEN 'null_key'
+               ELSE 'empty_key' END AS reject_reason
+FROM tokens
+WHERE token_expires IS NULL OR token_auth_id IS NULL OR token_expires || token_auth_id = ''
+"""

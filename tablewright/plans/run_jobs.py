@@ -56,3 +56,11 @@ def run_status_job_on(spark: SparkSession, table: str, name: str, failed: bool,
     set_run_status(spark, table, name, failed, error)
     return spark.table(table).select("id", "comparison_name", "start_time", "run_status",
                                      "error_msg", "dt")
+
+
+# Reference SQL (DuckDB dialect): the newest run of every name.
+LATEST_RUN_SQL = """
+SELECT id, comparison_name, start_time, run_status, error_msg, dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY comparison_name ORDER BY start_time DESC, id DESC) AS rn
+  FROM run_records) WHERE rn = 1
+"""

@@ -140,3 +140,133 @@ def udf_md5_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scorecard_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer grades of the rule scorecard, one row per kept identity."""
     return S.score(read_table(spark, tables_dir, "applicants"))
+
+
+# Reference SQL (DuckDB dialect) for the scorecard queries, over tables named
+# as in the tables folder.  Digits of scripts other than ASCII and full-width
+# are not converted here.
+_CLASSIFIED_SQL = r"""
+WITH parsed AS (
+  SELECT *,
+         regexp_matches(ocr_birth, '-[^-]') AS has_parts,
+         translate(split_part(ocr_birth, '-', 1), '０１２３４５６７８９', '0123456789') AS head
+  FROM applicants
+), checked AS (
+  SELECT *,
+         regexp_full_match(head, '\+?[0-9]+') AS numeric,
+         ltrim(ltrim(head, '+'), '0') AS sig
+  FROM parsed
+), classified AS (
+  SELECT *,
+    CASE
+      WHEN individual_identity IS NULL OR individual_name IS NULL OR individual_card_mobile IS NULL
+        OR ocr_birth IS NULL OR individual_gender IS NULL OR individual_extend_marry_status IS NULL
+        OR individual_extend_education IS NULL OR individual_extend_house_type IS NULL
+        OR individual_job_occupation IS NULL THEN 'null_field'
+      WHEN has_parts AND NOT (numeric AND (length(sig) < 10 OR (length(sig) = 10 AND sig <= '2147483647')))
+        THEN 'bad_birth_year'
+      WHEN individual_identity = '' THEN 'empty_identity'
+    END AS reject_reason,
+    CASE WHEN has_parts AND numeric AND length(sig) <= 10
+         THEN 2019 - CAST(CASE WHEN sig = '' THEN '0' ELSE sig END AS BIGINT) ELSE 0 END AS age
+  FROM checked
+)
+"""
+
+_KEPT_SQL = _CLASSIFIED_SQL + r""", kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY individual_identity
+      ORDER BY apply_time DESC, individual_name DESC, individual_card_mobile DESC, ocr_birth DESC,
+               individual_gender DESC, individual_extend_marry_status DESC,
+               individual_extend_education DESC, individual_extend_house_type DESC,
+               individual_job_occupation DESC, dt DESC) AS rn
+    FROM classified WHERE reject_reason IS NULL) WHERE rn = 1
+), graded AS (
+  SELECT individual_name AS userName, individual_identity AS identity,
+         individual_card_mobile AS phoneNumber,
+         {age_grade} AS ageGrade,
+         CASE lower(individual_gender) WHEN 'f' THEN 4 WHEN 'm' THEN 2 ELSE 0 END AS genderGrade,
+         CASE WHEN lower(individual_extend_marry_status) = 'true' THEN 12 ELSE 8 END AS marryGrade,
+         CASE WHEN lower(individual_extend_education) = 'true' THEN 10 ELSE 2 END AS educationGrade,
+         CASE WHEN lower(individual_extend_house_type) = 'rent' THEN 9 ELSE 5 END AS rentGrade,
+         CASE individual_job_occupation WHEN '1' THEN 10 WHEN '2' THEN 6 WHEN '3' THEN 4 ELSE 1 END
+           AS workTypeGrade,
+         1 AS workTimeGrade, 1 AS annualIncomeGrade
+  FROM kept
+), scored AS (
+  SELECT *, CAST(ageGrade + genderGrade + marryGrade + educationGrade + rentGrade + workTypeGrade
+                 + workTimeGrade + annualIncomeGrade AS INTEGER) AS sumGrade
+  FROM graded
+)
+"""
+
+_RULE_AGE = "2"
+_BANDED_AGE = ("CASE WHEN age BETWEEN 18 AND 22 THEN 2 WHEN age BETWEEN 23 AND 34 THEN 7 "
+               "WHEN age BETWEEN 35 AND 40 THEN 15 WHEN age BETWEEN 41 AND 60 THEN 7 "
+               "WHEN age >= 61 THEN 3 ELSE 0 END")
+
+APPLICANT_REJECTS_SQL = _CLASSIFIED_SQL + """
+SELECT individual_identity, individual_name, individual_card_mobile, ocr_birth, individual_gender,
+       individual_extend_marry_status, individual_extend_education, individual_extend_house_type,
+       individual_job_occupation, apply_time, dt, reject_reason
+FROM classified WHERE reject_reason IS NOT NULL
+"""
+
+_TEXT_SCORES = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in S.SCORE_COLUMNS)
+
+SCORECARD_CELLS_SQL = _KEPT_SQL.format(age_grade=_RULE_AGE) + f"""
+SELECT rowkey, 'cf' AS family, qualifier, value FROM (
+  SELECT identity AS rowkey, {_TEXT_SCORES} FROM scored
+) UNPIVOT (value FOR qualifier IN ({", ".join(S.SCORE_COLUMNS)}))
+"""
+
+SCORECARD_BANDED_SQL = _KEPT_SQL.format(age_grade=_BANDED_AGE) + """
+SELECT userName, identity, phoneNumber, CAST(ageGrade AS INTEGER) AS ageGrade,
+       CAST(genderGrade AS INTEGER) AS genderGrade, CAST(marryGrade AS INTEGER) AS marryGrade,
+       CAST(educationGrade AS INTEGER) AS educationGrade, CAST(rentGrade AS INTEGER) AS rentGrade,
+       CAST(workTypeGrade AS INTEGER) AS workTypeGrade, CAST(workTimeGrade AS INTEGER) AS workTimeGrade,
+       CAST(annualIncomeGrade AS INTEGER) AS annualIncomeGrade, sumGrade
+FROM scored
+"""
+
+SCORE_HISTOGRAM_SQL = _KEPT_SQL.format(age_grade=_RULE_AGE) + """
+SELECT sumGrade AS sum_grade, count(*) AS applicants FROM scored GROUP BY sumGrade
+"""
+
+SCORES_TO_PARTITION_SQL = _KEPT_SQL.format(age_grade=_RULE_AGE) + f"""
+SELECT {_TEXT_SCORES}, '20190101' AS dt FROM scored
+"""
+
+LATEST_APPLICANT_SQL = """
+SELECT individual_identity, individual_name, individual_card_mobile, ocr_birth, individual_gender,
+       individual_extend_marry_status, individual_extend_education, individual_extend_house_type,
+       individual_job_occupation, apply_time, dt
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY individual_identity
+    ORDER BY apply_time DESC, individual_name DESC NULLS LAST, individual_card_mobile DESC NULLS LAST,
+             ocr_birth DESC NULLS LAST, individual_gender DESC NULLS LAST,
+             individual_extend_marry_status DESC NULLS LAST, individual_extend_education DESC NULLS LAST,
+             individual_extend_house_type DESC NULLS LAST, individual_job_occupation DESC NULLS LAST,
+             dt DESC) AS rn
+  FROM applicants WHERE individual_identity IS NOT NULL)
+WHERE rn = 1
+"""
+
+SCORE_EXPORT_SQL = """
+WITH cur AS (
+  SELECT rowkey, family, qualifier, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier
+                                 ORDER BY version DESC, value DESC) AS rn
+    FROM score_cells) WHERE rn = 1
+), keys AS (SELECT DISTINCT rowkey FROM score_cells)
+SELECT """ + ", ".join(
+    f"max(CASE WHEN family = 'cf' AND qualifier = '{c}' THEN value END) AS {c}" for c in S.SCORE_COLUMNS
+) + """, '20180101' AS dt
+FROM keys LEFT JOIN cur USING (rowkey) GROUP BY keys.rowkey
+"""
+
+MOBILE_MD5_SQL = """
+SELECT individual_identity, coalesce(md5(individual_card_mobile), '') AS mobile_md5 FROM applicants
+"""

@@ -45,3 +45,33 @@ def udtf_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(
         f"SELECT r.partition, r.offset, t.token, t.one FROM text_lines r, LATERAL {name}(r.value) t"
     )
+
+
+# Reference SQL (DuckDB dialect) for inputs that are valid UTF-8.
+_LINES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT topic, "partition", "offset", decode(value) AS value FROM line_records
+), tokens AS (
+  SELECT unnest(CASE WHEN value = '' THEN ['']
+                     WHEN rtrim(value, ' ') = '' THEN CAST([] AS VARCHAR[])
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM lines
+), counts AS (SELECT word, count(*) AS count FROM tokens GROUP BY word)
+"""
+
+WORD_COUNT_SQL = _LINES_SQL + "SELECT word, count FROM counts"
+
+WORD_RANK_SQL = _LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
+FROM counts
+"""
+
+WORD_TOKENS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT topic, "partition", "offset", decode(value) AS value FROM line_records
+)
+SELECT "partition", "offset", token, 1 AS one FROM (
+  SELECT "partition", "offset",
+         unnest(list_filter(regexp_split_to_array(lower(value), '[^a-z0-9_]+'), lambda t: t <> '')) AS token
+  FROM lines)
+"""
