@@ -270,3 +270,19 @@ FROM keys LEFT JOIN cur USING (rowkey) GROUP BY keys.rowkey
 MOBILE_MD5_SQL = """
 SELECT individual_identity, coalesce(md5(individual_card_mobile), '') AS mobile_md5 FROM applicants
 """
+
+
+def upsert_scorecard_cells(spark: SparkSession, applicants: DataFrame, cell_table: str,
+                           card: S.Scorecard = S.RULE_SCORECARD, as_of_year: int = 2019) -> DataFrame:
+    """Write a scorecard run into an existing cell table; return current cells.
+
+    The run's cells get a version above every stored version, so they become
+    current while earlier versions stay readable.  A rerun with the same
+    input leaves the current values as they were.
+    """
+    existing = C.read_cells(spark, cell_table)
+    version = C.next_version(existing, int(time.time() * 1000))
+    cells = score_cells(S.scores_as_text(S.score(applicants, card, as_of_year)))
+    C.put_cells(C.with_version(cells, version), cell_table)
+    current = C.current_cells(C.read_cells(spark, cell_table))
+    return current.select("rowkey", "family", "qualifier", "value")
