@@ -286,3 +286,12 @@ def upsert_scorecard_cells(spark: SparkSession, applicants: DataFrame, cell_tabl
     C.put_cells(C.with_version(cells, version), cell_table)
     current = C.current_cells(C.read_cells(spark, cell_table))
     return current.select("rowkey", "family", "qualifier", "value")
+
+SCORECARD_SCORES_SQL = _KEPT_SQL.format(age_grade=_RULE_AGE) + """
+SELECT userName, identity, phoneNumber, CAST(ageGrade AS INTEGER) AS ageGrade,
+       CAST(genderGrade AS INTEGER) AS genderGrade, CAST(marryGrade AS INTEGER) AS marryGrade,
+       CAST(educationGrade AS INTEGER) AS educationGrade, CAST(rentGrade AS INTEGER) AS rentGrade,
+       CAST(workTypeGrade AS INTEGER) AS workTypeGrade, CAST(workTimeGrade AS INTEGER) AS workTimeGrade,
+       CAST(annualIncomeGrade AS INTEGER) AS annualIncomeGrade, sumGrade
+FROM scored
+"""
