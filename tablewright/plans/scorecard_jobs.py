@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from tablewright.sources.partitioned import create_partitioned_table, overwrite_
 from tablewright.sources.tables import read_table
 
 SCORE_FAMILY = "cf"
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -56,7 +58,10 @@ def run_scorecard(applicants: DataFrame, cell_table: str, quarantine: str,
     cells = C.with_version(score_cells(S.scores_as_text(scores)), version)
     C.put_cells(cells, cell_table)
     read, rejected = seen.get["read"], seen.get["rejected"]
-    return ScorecardReport(read, read - rejected, rejected, kept.get["n"], version)
+    report = ScorecardReport(read, read - rejected, rejected, kept.get["n"], version)
+    log.info("scorecard: read %d, accepted %d, rejected %d, identities %d, version %d",
+             report.read, report.accepted, report.rejected, report.identities, report.version)
+    return report
 
 
 def scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
