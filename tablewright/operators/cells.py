@@ -92,7 +92,7 @@ def delete_newest(cells: DataFrame, requests: DataFrame) -> DataFrame:
     passes through one join with a small table of per-cell thresholds.
     """
     k = requests.distinct().groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_k"))
-    versions = cells.select(*CELL_KEY, "version").distinct().join(k, CELL_KEY, "left_semi")
+    versions = cells.select(*CELL_KEY, "version").join(k, CELL_KEY, "left_semi").distinct()
     ranked = versions.join(k, CELL_KEY).withColumn(
         "_r", F.dense_rank().over(Window.partitionBy(*CELL_KEY).orderBy(F.desc("version")))
     )
