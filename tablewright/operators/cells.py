@@ -88,16 +88,22 @@ def delete_newest(cells: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests equal in all columns count once; a cell named by k distinct
     requests loses its k greatest versions (every row at each of them).
-    Only the cells named by a request are ranked; the rest of the table
-    passes through one join with a small table of per-cell thresholds.
+    Only the cells named by a request are ranked, and only their top
+    ``max(k)`` versions survive the map-side group limit before the shuffle,
+    so a cell with very many versions does not load one task.  The rest of
+    the table passes through one join with a small table of thresholds.
     """
     k = requests.distinct().groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_k"))
+    top_k = k.agg(F.max("_k")).first()[0]
+    if top_k is None:
+        return cells
     versions = cells.select(*CELL_KEY, "version").join(k, CELL_KEY, "left_semi").distinct()
-    ranked = versions.join(k, CELL_KEY).withColumn(
+    ranked = versions.withColumn(
         "_r", F.dense_rank().over(Window.partitionBy(*CELL_KEY).orderBy(F.desc("version")))
-    )
+    ).where(F.col("_r") <= F.lit(int(top_k)))
     thresholds = (
-        ranked.where(F.col("_r") <= F.col("_k"))
+        ranked.join(k, CELL_KEY)
+        .where(F.col("_r") <= F.col("_k"))
         .groupBy(*CELL_KEY)
         .agg(F.min("version").alias("_cut"))
     )
