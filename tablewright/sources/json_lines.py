@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, primitives_as_text: bool = True) -> DataFrame:
     """Read a JSON-lines file, inferring the schema; broken lines are dropped.
 
-    Blank lines give no row.  Lines that are not a JSON object are kept by
-    the reader in ``_corrupt_record`` and removed here.
+    Field names are inferred from the file.  With ``primitives_as_text``
+    every number, boolean and string keeps its JSON text, so a field whose
+    values mix numbers and quoted numbers is not widened to a lossy type;
+    callers parse the text.  Blank lines give no row.  Lines that are not a
+    JSON object are kept by the reader in ``_corrupt_record`` and removed here.
     """
-    df = spark.read.option("columnNameOfCorruptRecord", CORRUPT).json(path)
+    reader = spark.read.option("columnNameOfCorruptRecord", CORRUPT)
+    if primitives_as_text:
+        reader = reader.option("primitivesAsString", "true")
+    df = reader.json(path)
     if CORRUPT in df.columns:
         df = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     return df

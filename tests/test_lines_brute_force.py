@@ -50,3 +50,10 @@ def test_ingest_decodes_with_replacement(spark, tables_dir):
                 for r in distinct_lines(tables_dir)}
     got = {(r.partition, r.offset): r.value for r in stream_jobs.topic_ingest_stream(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_vocab_estimate_within_five_percent(spark, tables_dir):
+    exact = len({w for r in distinct_lines(tables_dir)
+                 for w in python_split_literal(r["value"].decode("utf-8", "replace"), " ")})
+    estimate = word_jobs.approx_vocab_size(spark, tables_dir).first().distinct_words
+    assert abs(estimate - exact) <= 0.05 * exact
