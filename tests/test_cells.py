@@ -63,3 +63,14 @@ def test_keyed_update_in_place(spark, tmp_path):
     after = sorted(tuple(r) for r in spark.table("runs_in_place").select("id", "run_status", "error_msg", "dt").collect())
     assert after == [(1, 0, "e", "a"), (2, 3, None, "a"), (3, 1, "x", "b")]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
+def test_create_cell_table_only_if_absent(spark, tmp_path):
+    location = str(tmp_path / "cells")
+    assert C.create_cell_table(spark, "cells_once", location, ["cf", "xx"]) is True
+    rows = spark.createDataFrame([("1", "cf", "age", "22", 1)], C.CELL_SCHEMA)
+    rows.select(*spark.table("cells_once").columns).write.insertInto("cells_once")
+    assert C.create_cell_table(spark, "cells_once", location, ["cf", "xx", "yy"]) is False
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES cells_once").collect()}
+    assert props["cell.families"] == "cf,xx"
+    assert [tuple(r) for r in C.read_cells(spark, location).collect()] == [("1", "cf", "age", "22", 1)]
