@@ -16,45 +16,55 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.record_stream(spark, tables_dir, file_glob=LINES_GLOB)
 
 
+def _parts(spark: SparkSession) -> int:
+    return R.default_state_partitions(spark)
+
+
 def socket_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts within each 1-second interval of the line stream."""
     out = workspace.run_dir(spark, "interval_words")
-    WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 1)
+    WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 1,
+                                  state_partitions=_parts(spark))
     return WS.interval_word_counts(spark, f"{out}/sink").select("batch_start", "word", "count")
 
 
 def stream_vocab_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct words in each 1-second interval of the line stream."""
     out = workspace.run_dir(spark, "interval_vocab")
-    WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 1)
+    WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 1,
+                                  state_partitions=_parts(spark))
     return WS.interval_vocab_sizes(spark, f"{out}/sink")
 
 
 def topic_top_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent words of each 2-second interval of the line topic."""
     out = workspace.run_dir(spark, "interval_top")
-    WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 2)
+    WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 2,
+                                  state_partitions=_parts(spark))
     return WS.interval_top_words(spark, f"{out}/sink", 10)
 
 
 def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offsets read from each partition in every 2-second interval."""
     out = workspace.run_dir(spark, "offset_ranges")
-    WS.start_interval_offset_ranges(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 2)
+    WS.start_interval_offset_ranges(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 2,
+                                    state_partitions=_parts(spark))
     return WS.interval_offset_ranges(spark, f"{out}/sink")
 
 
 def running_word_hash_stream(spark: SparkSession, tables_dir: str, hash_name: str = "word_counts") -> DataFrame:
     """Running totals of lower-cased word tokens, held as text in one hash."""
     out = workspace.run_dir(spark, "word_hash")
-    WS.start_running_word_hash(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", hash_name)
+    WS.start_running_word_hash(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", hash_name,
+                               state_partitions=_parts(spark))
     return WS.word_hash(spark, f"{out}/sink")
 
 
 def topic_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the line topic into a table, each record once."""
     out = workspace.run_dir(spark, "ingest")
-    ingest.start_topic_ingest(_lines(spark, tables_dir), f"{out}/table", f"{out}/checkpoint")
+    ingest.start_topic_ingest(_lines(spark, tables_dir), f"{out}/table", f"{out}/checkpoint",
+                              state_partitions=_parts(spark))
     return ingest.landed(spark, f"{out}/table").select(
         "topic", "partition", "offset", "key", "value", "timestamp"
     )

@@ -9,7 +9,8 @@ from tablewright.streaming import records as R
 
 
 def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str,
-                       lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None):
+                       lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
+                       state_partitions: int | None = None):
     """Append decoded, de-duplicated records to the Parquet table ``table``.
 
     The file sink commits each micro-batch in its metadata log together with
@@ -17,7 +18,7 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str,
     """
     rows = decoded(R.unique_records(stream, lateness))
     writer = rows.writeStream.format("parquet").option("path", table)
-    return R.run(writer, checkpoint, trigger)
+    return R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
 
 
 def landed(spark: SparkSession, table: str) -> DataFrame:

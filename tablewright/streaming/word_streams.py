@@ -56,23 +56,26 @@ class StreamRun:
 
 
 def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, seconds: int = 1,
-                               lateness: str = R.DEFAULT_LATENESS,
-                               trigger: dict | None = None) -> StreamRun:
+                               lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
+                               state_partitions: int | None = None) -> StreamRun:
     """Count the words of each interval of a line-record stream into ``sink``."""
     unique = R.unique_records(stream, lateness)
     writer = unique.writeStream.foreachBatch(
         R.epoch_writer(sink, lambda b: interval_word_partials(b, seconds))
     )
-    return StreamRun(sink, checkpoint, R.run(writer, checkpoint, trigger))
+    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
+    return StreamRun(sink, checkpoint, query)
 
 
 def start_interval_offset_ranges(stream: DataFrame, sink: str, checkpoint: str, seconds: int = 2,
-                                 trigger: dict | None = None) -> StreamRun:
+                                 trigger: dict | None = None,
+                                 state_partitions: int | None = None) -> StreamRun:
     """Offset range per interval and partition; copies change no min or max."""
     writer = stream.writeStream.foreachBatch(
         R.epoch_writer(sink, lambda b: interval_offset_partials(b, seconds))
     )
-    return StreamRun(sink, checkpoint, R.run(writer, checkpoint, trigger))
+    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
+    return StreamRun(sink, checkpoint, query)
 
 
 def interval_word_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -107,8 +110,8 @@ def interval_offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_name: str,
-                            lateness: str = R.DEFAULT_LATENESS,
-                            trigger: dict | None = None) -> StreamRun:
+                            lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
+                            state_partitions: int | None = None) -> StreamRun:
     """Keep running totals of lower-cased word tokens; upsert changes to a hash.
 
     The totals are Spark streaming state (checkpointed, so a restart resumes
@@ -123,7 +126,8 @@ def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_
         return batch.select(F.lit(hash_name).alias("hash"), "field", "count")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(R.epoch_writer(sink, build))
-    return StreamRun(sink, checkpoint, R.run(writer, checkpoint, trigger))
+    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
+    return StreamRun(sink, checkpoint, query)
 
 
 def word_hash(spark: SparkSession, sink: str) -> DataFrame:

@@ -102,3 +102,17 @@ def test_ingest_lands_each_record_once(spark, tmp_path):
     keys = sorted((r.partition, r.offset) for r in rows)
     assert keys == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (1, 3)]
     assert {r.value for r in rows if (r.partition, r.offset) == (1, 2)} == {"It's A"}
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    write_batch(spark, src, 0, BATCHES[0])
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    run = WS.start_interval_word_counts(R.record_stream(spark, src, file_glob="batch-*.parquet"),
+                                        sink, ck, seconds=1, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(ck, "state", "0")
+    assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
+    assert run.query.lastProgress["numInputRows"] in (0, 3)
