@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tablewright.operators import cells as C
 from tablewright.operators.updates import apply_updates, update_in_place
