@@ -89,8 +89,8 @@ class Scorecard:
         return [f.column(age).cast("int").alias(f.grade) for f in self.factors]
 
 
-# Points of the rule scorecard.  The age factor is 2 for every applicant, as
-# the production rule is written (its first band test holds for any age).
+# Points of the rule scorecard.  The age factor is 2 for every applicant: the
+# rule's first age band test ("at least 18 or at most 22") holds for any age.
 _COMMON = (
     Factor("genderGrade", "lower", GENDER, (("f", 4), ("m", 2)), 0),
     Factor("marryGrade", "lower", MARRIAGE, (("true", 12),), 8),
