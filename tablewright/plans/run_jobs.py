@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import strip_quotes
-from tablewright.operators.scorecard import latest_per_key
+from tablewright.operators.latest import latest_per_key
 from tablewright.operators.updates import update_in_place
 from tablewright.sources.tables import read_table
 
