@@ -41,13 +41,16 @@ def test_word_tokens(spark):
 
 def test_json_fields(spark):
     rows = [('{"task_id": 5, "msg_type": "compute", "sql": null}',), ('{"task_id": "4", "sql": "SEL',),
-            ("plain",), ('{"Task_ID": 1}',)]
+            ("plain",), ('{"Task_ID": 1}',), ('{"task_id": 1} junk',), ('{"task_id": 2}\n',), ("[1, 2]",)]
     df = spark.createDataFrame(rows, "v string")
     got = df.select(json_fields.json_fields(F.col("v"), ["msg_type", "task_id", "sql"]).alias("m")).collect()
     assert (got[0].m.task_id, got[0].m.msg_type, got[0].m.sql, got[0].m.bad_record) == ("5", "compute", None, None)
     assert got[1].m.task_id is None and got[1].m.bad_record == rows[1][0]
     assert got[2].m.bad_record == "plain"
     assert got[3].m.task_id is None and got[3].m.bad_record is None
+    assert got[4].m.task_id is None and got[4].m.bad_record == rows[4][0]
+    assert got[5].m.task_id == "2" and got[5].m.bad_record is None
+    assert got[6].m.bad_record == "[1, 2]"
 
 
 @pytest.mark.parametrize("value, expected", [("7", 7), ("+7", 7), ("-7", -7), (" 7", None), ("7.0", None),
