@@ -116,3 +116,15 @@ def test_state_partitions_apply_to_the_stream_only(spark, tmp_path):
     state = os.path.join(ck, "state", "0")
     assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
     assert run.query.lastProgress["numInputRows"] in (0, 3)
+
+
+def test_late_records_are_kept(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    write_batch(spark, src, 0, [rec(0, 0, "a", 5 * 3600)])
+    write_batch(spark, src, 1, [rec(1, 0, "b", 0)])
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
+    WS.start_interval_word_counts(stream, sink, ck, seconds=1, lateness="1 hour")
+    got = sorted((r.word, r["count"]) for r in WS.interval_word_counts(spark, sink).collect())
+    assert got == [("a", 1), ("b", 1)]
