@@ -89,6 +89,28 @@ class Scorecard:
     def grade_columns(self, age: Column) -> list[Column]:
         return [f.column(age).cast("int").alias(f.grade) for f in self.factors]
 
+    @property
+    def grades(self) -> list[str]:
+        return [f.grade for f in self.factors]
+
+    def to_dict(self) -> dict:
+        """A plain (JSON-ready) description of the card."""
+        return {"factors": [
+            {"grade": f.grade, "kind": f.kind, "source": f.source,
+             "points": [[list(k) if isinstance(k, tuple) else k, p] for k, p in f.points],
+             "default": f.default}
+            for f in self.factors
+        ]}
+
+    @classmethod
+    def from_dict(cls, spec: dict) -> Scorecard:
+        """Build a card from :meth:`to_dict`'s form, e.g. loaded from JSON."""
+        factors = []
+        for f in spec["factors"]:
+            points = tuple((tuple(k) if isinstance(k, list) else k, int(p)) for k, p in f.get("points", []))
+            factors.append(Factor(f["grade"], f["kind"], f.get("source"), points, int(f.get("default", 0))))
+        return cls(tuple(factors))
+
 
 # Points of the rule scorecard.  The age factor is 2 for every applicant: the
 # rule's first age band test ("at least 18 or at most 22") holds for any age.
@@ -181,7 +203,7 @@ def score(applicants: DataFrame, card: Scorecard = RULE_SCORECARD, as_of_year: i
              F.col(MOBILE).alias("phoneNumber")]
     scored = rows.select(*names, *grades)
     total = None
-    for g in GRADE_COLUMNS:
+    for g in card.grades:
         total = F.col(g) if total is None else total + F.col(g)
     return scored.withColumn("sumGrade", total.cast("int"))
 
