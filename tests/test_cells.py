@@ -73,3 +73,17 @@ def test_create_cell_table_only_if_absent(spark, tmp_path):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES cells_once").collect()}
     assert props["cell.families"] == "cf,xx"
     assert [tuple(r) for r in C.read_cells(spark, location).collect()] == [("1", "cf", "age", "22", 1)]
+
+
+def test_unpartitioned_update_switches_to_new_version(spark, tmp_path):
+    from tablewright.operators.updates import table_location
+
+    rows = spark.createDataFrame([(1, 0), (2, None)], "keyid long, solve_status int")
+    rows.write.option("path", str(tmp_path / "rules")).saveAsTable("rules_versions")
+    before = table_location(spark, "rules_versions")
+    upd = spark.createDataFrame([(2, 3), (9, 2)], "keyid long, solve_status int")
+    update_in_place(spark, "rules_versions", upd, "keyid", ["solve_status"])
+    update_in_place(spark, "rules_versions", upd, "keyid", ["solve_status"])
+    assert sorted(tuple(r) for r in spark.table("rules_versions").collect()) == [(1, 0), (2, 3)]
+    assert table_location(spark, "rules_versions") != before
+    assert sorted((tuple(r) for r in spark.read.parquet(before).collect()), key=repr) == [(1, 0), (2, None)]
