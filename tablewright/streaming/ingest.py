@@ -6,20 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.topics import decoded
 from tablewright.streaming import records as R
+from tablewright.streaming.dedup import KeyLog
 
+LANDED_SCHEMA = (
+    "topic string, partition int, offset long, key string, value string, timestamp timestamp_ntz, epoch long"
+)
 
-def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str,
-                       lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
-                       state_partitions: int | None = None):
-    """Append decoded, de-duplicated records to the Parquet table ``table``.
 
-    The file sink commits each micro-batch in its metadata log together with
-    the checkpoint, so a replayed batch never adds its files twice.
+def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                       state_partitions: int | None = None, keys_path: str | None = None):
+    """Append decoded records to the Parquet table ``table``, each key once.
+
+    Every micro-batch lands only the records whose key is not yet in the key
+    log (``keys_path``, by default beside the table), in its own ``epoch=N``
+    folder, and then logs their keys.  A replayed micro-batch finds the same
+    records fresh and replaces its own folder, so nothing is lost or doubled;
+    a copy redelivered at any later time is recognised by the key log.
     """
-    rows = decoded(R.unique_records(stream, lateness))
-    writer = rows.writeStream.format("parquet").option("path", table)
+    keys = KeyLog(stream.sparkSession, keys_path or f"{table.rstrip('/')}-keys")
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        fresh = keys.fresh(batch, epoch)
+        decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+        keys.record(fresh, epoch)
+
+    writer = stream.writeStream.foreachBatch(land)
     return R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
 
 
 def landed(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
+    """The landed records (without the epoch that wrote them)."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(table).drop("epoch")

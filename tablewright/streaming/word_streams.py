@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from tablewright.functions.text import space_tokens, word_tokens
 from tablewright.sources.topics import as_text
 from tablewright.streaming import records as R
+from tablewright.streaming.dedup import KeyLog
 
 PARTIAL_COUNTS = "batch_start timestamp_ntz, word string, count long"
 PARTIAL_RANGES = "batch_start timestamp_ntz, topic string, partition int, from_offset long, until_offset long"
@@ -56,13 +57,22 @@ class StreamRun:
 
 
 def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, seconds: int = 1,
-                               lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
-                               state_partitions: int | None = None) -> StreamRun:
-    """Count the words of each interval of a line-record stream into ``sink``."""
-    unique = R.unique_records(stream, lateness)
-    writer = unique.writeStream.foreachBatch(
-        R.epoch_writer(sink, lambda b: interval_word_partials(b, seconds))
-    )
+                               trigger: dict | None = None, state_partitions: int | None = None,
+                               keys_path: str | None = None) -> StreamRun:
+    """Count the words of each interval of a line-record stream into ``sink``.
+
+    Copies of a record count once however late they come: each micro-batch
+    keeps only records absent from the key log (``keys_path``, by default
+    beside the sink), writes its partial counts, then logs their keys.
+    """
+    keys = KeyLog(stream.sparkSession, keys_path or f"{sink.rstrip('/')}-keys")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        fresh = keys.fresh(batch, epoch)
+        interval_word_partials(fresh, seconds).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+        keys.record(fresh, epoch)
+
+    writer = stream.writeStream.foreachBatch(write)
     query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
     return StreamRun(sink, checkpoint, query)
 

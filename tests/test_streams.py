@@ -110,12 +110,12 @@ def test_state_partitions_apply_to_the_stream_only(spark, tmp_path):
     os.makedirs(src)
     write_batch(spark, src, 0, BATCHES[0])
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    run = WS.start_interval_word_counts(R.record_stream(spark, src, file_glob="batch-*.parquet"),
-                                        sink, ck, seconds=1, state_partitions=3)
+    run = WS.start_running_word_hash(R.record_stream(spark, src, file_glob="batch-*.parquet"),
+                                     sink, ck, "h", state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.path.join(ck, "state", "0")
     assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
-    assert run.query.lastProgress["numInputRows"] in (0, 3)
+    assert {r.field for r in WS.word_hash(spark, sink).collect()} == {"a", "b", "c"}
 
 
 def test_late_records_are_kept(spark, tmp_path):
@@ -125,6 +125,23 @@ def test_late_records_are_kept(spark, tmp_path):
     write_batch(spark, src, 1, [rec(1, 0, "b", 0)])
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
-    WS.start_interval_word_counts(stream, sink, ck, seconds=1, lateness="1 hour")
+    WS.start_interval_word_counts(stream, sink, ck, seconds=1)
     got = sorted((r.word, r["count"]) for r in WS.interval_word_counts(spark, sink).collect())
     assert got == [("a", 1), ("b", 1)]
+
+
+def test_copies_are_recognised_however_late(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    write_batch(spark, src, 0, [rec(0, 0, "a", 0)])
+    write_batch(spark, src, 1, [rec(0, 1, "b", 10 * 3600)])
+    write_batch(spark, src, 2, [rec(0, 0, "a", 0)])
+    stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    WS.start_interval_word_counts(stream, sink, ck, seconds=1)
+    assert sorted((r.word, r["count"]) for r in WS.interval_word_counts(spark, sink).collect()) == [
+        ("a", 1), ("b", 1)]
+    table, ck2 = str(tmp_path / "table"), str(tmp_path / "ck2")
+    stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
+    ingest.start_topic_ingest(stream, table, ck2)
+    assert sorted((r.partition, r.offset) for r in ingest.landed(spark, table).collect()) == [(0, 0), (0, 1)]
