@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.topics import decoded
@@ -26,9 +27,12 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger:
     keys = KeyLog(stream.sparkSession, keys_path or f"{table.rstrip('/')}-keys")
 
     def land(batch: DataFrame, epoch: int) -> None:
-        fresh = keys.fresh(batch, epoch)
-        decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
-        keys.record(fresh, epoch)
+        fresh = keys.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+            keys.record(fresh, epoch)
+        finally:
+            fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(land)
     return R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)

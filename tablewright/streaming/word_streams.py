@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,9 +69,12 @@ def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, se
     keys = KeyLog(stream.sparkSession, keys_path or f"{sink.rstrip('/')}-keys")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        fresh = keys.fresh(batch, epoch)
-        interval_word_partials(fresh, seconds).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
-        keys.record(fresh, epoch)
+        fresh = keys.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            interval_word_partials(fresh, seconds).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+            keys.record(fresh, epoch)
+        finally:
+            fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(write)
     query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
