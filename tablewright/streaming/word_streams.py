@@ -125,12 +125,14 @@ def interval_offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_name: str,
                             lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
-                            state_partitions: int | None = None) -> StreamRun:
+                            state_partitions: int | None = None,
+                            rocksdb_state: bool = False) -> StreamRun:
     """Keep running totals of lower-cased word tokens; upsert changes to a hash.
 
     The totals are Spark streaming state (checkpointed, so a restart resumes
-    them); after every micro-batch the changed totals are appended with the
-    batch's epoch, and the hash holds the newest total of each field.
+    them; ``rocksdb_state`` keeps a large vocabulary off the JVM heap); after
+    every micro-batch the changed totals are appended with the batch's
+    epoch, and the hash holds the newest total of each field.
     """
     unique = R.unique_records(stream, lateness)
     tokens = unique.select(F.explode(word_tokens(as_text(F.col("value")))).alias("field"))
@@ -140,7 +142,7 @@ def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_
         return batch.select(F.lit(hash_name).alias("hash"), "field", "count")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(R.epoch_writer(sink, build))
-    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
+    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions, rocksdb_state)
     return StreamRun(sink, checkpoint, query)
 
 

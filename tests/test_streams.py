@@ -145,3 +145,13 @@ def test_copies_are_recognised_however_late(spark, tmp_path):
     stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
     ingest.start_topic_ingest(stream, table, ck2)
     assert sorted((r.partition, r.offset) for r in ingest.landed(spark, table).collect()) == [(0, 0), (0, 1)]
+
+
+def test_running_hash_with_rocksdb_state(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    run_twice(spark, tmp_path, lambda s: WS.start_running_word_hash(s, sink, ck, "h", rocksdb_state=True))
+    got = {r.field: r.value for r in WS.word_hash(spark, sink).collect()}
+    assert got == {"a": "4", "b": "3", "c": "1", "it": "1", "s": "1"}
+    assert spark.conf.get(key, None) == before
