@@ -38,7 +38,7 @@ def score_cells(scores_text: DataFrame, family: str = SCORE_FAMILY) -> DataFrame
 
 def run_scorecard(applicants: DataFrame, cell_table: str, quarantine: str,
                   card: S.Scorecard = S.RULE_SCORECARD, as_of_year: int = 2019,
-                  version: int | None = None) -> ScorecardReport:
+                  version: int | None = None, report_path: str | None = None) -> ScorecardReport:
     """Score applicants into cells of family ``cf`` in the cell table.
 
     Refused rows go to the ``quarantine`` folder with their reason; the job
@@ -61,6 +61,11 @@ def run_scorecard(applicants: DataFrame, cell_table: str, quarantine: str,
     report = ScorecardReport(read, read - rejected, rejected, kept.get["n"], version)
     log.info("scorecard: read %d, accepted %d, rejected %d, identities %d, version %d",
              report.read, report.accepted, report.rejected, report.identities, report.version)
+    if report_path is not None:
+        applicants.sparkSession.createDataFrame(
+            [(report.read, report.accepted, report.rejected, report.identities, report.version)],
+            "read long, accepted long, rejected long, identities long, version long",
+        ).write.mode("append").parquet(report_path)
     return report
 
 
@@ -68,7 +73,7 @@ def scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every accepted applicant and store twelve text cells per identity."""
     out = workspace.run_dir(spark, "scorecard")
     report = run_scorecard(read_table(spark, tables_dir, "applicants"),
-                           f"{out}/cells", f"{out}/rejected")
+                           f"{out}/cells", f"{out}/rejected", report_path=f"{out}/report")
     cells = C.read_cells(spark, f"{out}/cells")
     return cells.where(F.col("version") == report.version).select("rowkey", "family", "qualifier", "value")
 
