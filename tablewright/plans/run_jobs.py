@@ -48,9 +48,6 @@ def set_run_status(spark: SparkSession, table: str, name: str, failed: bool = Fa
     update_in_place(spark, table, update, "id", ["run_status", "error_msg"], partition_col="dt")
 
 
-RUN_TABLE_DDL = "id BIGINT, comparison_name STRING, start_time TIMESTAMP_NTZ, run_status INT, error_msg STRING"
-
-
 def run_status_job_on(spark: SparkSession, table: str, name: str, failed: bool,
                       error: str | None) -> DataFrame:
     set_run_status(spark, table, name, failed, error)

@@ -52,7 +52,8 @@ def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return WS.interval_offset_ranges(spark, f"{out}/sink")
 
 
-def running_word_hash_stream(spark: SparkSession, tables_dir: str, hash_name: str = "word_counts") -> DataFrame:
+def running_word_hash_stream(spark: SparkSession, tables_dir: str,
+                             hash_name: str = "word_counts") -> DataFrame:
     """Running totals of lower-cased word tokens, held as text in one hash."""
     out = workspace.run_dir(spark, "word_hash")
     WS.start_running_word_hash(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", hash_name,
