@@ -27,6 +27,7 @@ JOBS = {
     "scorecard_scores": scorecard_jobs.scorecard_scores,
     "scorecard_job": scorecard_jobs.scorecard_job,
     "applicant_rejects": scorecard_jobs.applicant_rejects,
+    "applicant_reject_summary": scorecard_jobs.applicant_reject_summary,
     "scorecard_banded_job": scorecard_jobs.scorecard_banded_job,
     "score_total_histogram": scorecard_jobs.score_total_histogram,
     "latest_applicant_per_identity": scorecard_jobs.latest_applicant_per_identity,

@@ -83,6 +83,12 @@ def applicant_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.rejected(read_table(spark, tables_dir, "applicants"))
 
 
+def applicant_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused applicant rows per reason and load date: a data-quality report."""
+    refused = S.rejected(read_table(spark, tables_dir, "applicants"))
+    return refused.groupBy("reject_reason", "dt").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def scorecard_banded_job(spark: SparkSession, tables_dir: str, as_of_year: int = 2019) -> DataFrame:
     """Integer grades per identity, scoring age with the intended bands."""
     return S.score(read_table(spark, tables_dir, "applicants"), S.BANDED_SCORECARD, as_of_year)
@@ -305,3 +311,8 @@ SELECT userName, identity, phoneNumber, CAST(ageGrade AS INTEGER) AS ageGrade,
        CAST(annualIncomeGrade AS INTEGER) AS annualIncomeGrade, sumGrade
 FROM scored
 """
+
+APPLICANT_REJECT_SUMMARY_SQL = _CLASSIFIED_SQL + """
+SELECT reject_reason, dt, count(*) AS rows FROM classified
+WHERE reject_reason IS NOT NULL GROUP BY reject_reason, dt
+"""
