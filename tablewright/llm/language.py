@@ -122,11 +122,18 @@ def _fit(
 
 
 def _calibrate(model: LanguageModel, rows: list[tuple[int, np.ndarray, np.ndarray]]) -> None:
-    """Choose the temperature under which the held-back labels are likeliest."""
+    """Choose the temperature under which the held-back labels are likeliest.
+
+    Each label counts as slightly uncertain, as one more row might contradict
+    it; without that, rows told apart without error would ask for certainty.
+    """
     scores = [(label, model.features(b, c) @ model.weights[b]) for label, b, c in rows]
 
+    doubt = 1 / (len(scores) + 2)
+
     def loss(temperature: float) -> float:
-        return -sum(np.log(_softmax(s / temperature)[label] + 1e-12) for label, s in scores)
+        shares = [(label, np.log(_softmax(s / temperature) + 1e-300)) for label, s in scores]
+        return -sum((1 - doubt) * logs[label] + doubt * logs.mean() for label, logs in shares)
 
     if scores:
         model.temperature = float(min(np.geomspace(0.05, 5, 40), key=loss))
