@@ -144,8 +144,8 @@ def clean_documents(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     Matches are found per text, so rows that share an id are judged one by one.
     """
     text_col = options.pop("text_col", "text")
-    key = F.sha2(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), 256)
-    found = contained_items(
-        docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text")), items, id_col="key", **options
-    )
-    return docs.join(found.select(F.col("key").alias("__found")).distinct(), key == F.col("__found"), "left_anti")
+    content = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    rows = docs.select(F.sha2(content, 256).alias("key"), F.struct("*").alias("row"))
+    texts = rows.select("key", F.col(f"row.`{text_col}`").alias("text"))
+    found = contained_items(texts, items, id_col="key", **options).select("key").distinct()
+    return rows.join(found, "key", "left_anti").select("row.*")

@@ -198,9 +198,10 @@ def pack_documents(
     tasks = max(1, round(pieces.count() / task_pieces))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
+        given = [batch for batch in batches if len(batch)]
+        if not given:
             return
+        rows = pd.concat(given, ignore_index=True)
         rows = rows.sort_values(["length", "id", "piece", "ids_crc32"], ignore_index=True)
         lengths = rows["length"].to_numpy()
         packed = pack_lengths(lengths, size)
