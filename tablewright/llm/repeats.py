@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import WORD_HASHES, whole_groups, window_hashes
+from tablewright.workspace import run_dir
 
 WINDOW = 35
 ANCHOR = 8
@@ -156,7 +157,11 @@ def without_repeats(
     by single spaces.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    spans = repeated_spans(docs, text, window, anchor)
+    # Read back, the spans have no partitioning of their own, so that Spark can
+    # split the join where one text has very many copies.
+    stored = f"{run_dir(docs.sparkSession, 'repeats')}/spans"
+    repeated_spans(docs, text, window, anchor).write.parquet(stored)
+    spans = docs.sparkSession.read.parquet(stored)
     rows = docs.select(
         F.col(f"`{id_col}`").cast("string").alias("id"), F.xxhash64(text).alias("key"), F.crc32(text).alias("check"), text.alias("text")
     )
