@@ -40,8 +40,8 @@ def topic_top_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent words of each 2-second interval of the line topic."""
     out = workspace.run_dir(spark, "interval_top")
     WS.start_interval_word_counts(_lines(spark, tables_dir), f"{out}/sink", f"{out}/checkpoint", 2,
-                                  state_partitions=_parts(spark))
-    return WS.interval_top_words(spark, f"{out}/sink", 10)
+                                  state_partitions=_parts(spark), top_sink=f"{out}/top", k=10)
+    return WS.interval_top_words(spark, f"{out}/top")
 
 
 def stream_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@
   and the readers add the partials of an interval, so late lines and
   intervals split across micro-batches still give exact counts, and nothing
   carries over between intervals.
-* Running counts: a stateful aggregation in update mode, whose changed
-  totals are upserted into a named hash after every micro-batch.
+* Running counts: each micro-batch adds its counts to a named hash.
+
+Both drop redelivered copies against a key log, so no record is lost or counted
+twice, in whatever order and however late records arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,6 +28,7 @@ from tablewright.streaming import records as R
 from tablewright.streaming.dedup import KeyLog
 
 PARTIAL_COUNTS = "batch_start timestamp_ntz, word string, count long"
+TOP_WORDS = "batch_start timestamp_ntz, rank int, word string, count long"
 PARTIAL_RANGES = "batch_start timestamp_ntz, topic string, partition int, from_offset long, until_offset long"
 HASH_UPDATES = "hash string, field string, count long"
 
@@ -57,27 +61,47 @@ class StreamRun:
     query: StreamingQuery
 
 
-def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, seconds: int = 1,
-                               trigger: dict | None = None, state_partitions: int | None = None,
-                               keys_path: str | None = None) -> StreamRun:
-    """Count the words of each interval of a line-record stream into ``sink``.
+def _write_fresh(stream: DataFrame, sink: str, keys_path: str | None, write: Callable[[DataFrame, int], None]):
+    """A stream writer that hands each micro-batch's new records to ``write``.
 
-    Copies of a record count once however late they come: each micro-batch
-    keeps only records absent from the key log (``keys_path``, by default
-    beside the sink), writes its partial counts, then logs their keys.
+    Copies of a record count once however late they come: only records absent
+    from the key log (``keys_path``, by default beside the sink) are handed on,
+    and their keys are logged after the write.
     """
     keys = KeyLog(stream.sparkSession, keys_path or f"{sink.rstrip('/')}-keys")
 
-    def write(batch: DataFrame, epoch: int) -> None:
+    def each(batch: DataFrame, epoch: int) -> None:
         fresh = keys.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            interval_word_partials(fresh, seconds).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+            write(fresh, epoch)
             keys.record(fresh, epoch)
         finally:
             fresh.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write)
-    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
+    return stream.writeStream.foreachBatch(each)
+
+
+def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, seconds: int = 1,
+                               trigger: dict | None = None, state_partitions: int | None = None,
+                               keys_path: str | None = None, top_sink: str | None = None,
+                               k: int = 10) -> StreamRun:
+    """Count the words of each interval of a line-record stream into ``sink``.
+
+    With ``top_sink``, every micro-batch also stores the ``k`` most frequent
+    words, as they then stand, of the intervals that its lines belong to.
+    """
+    spark = stream.sparkSession
+
+    def write(fresh: DataFrame, epoch: int) -> None:
+        interval_word_partials(fresh, seconds).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+        if top_sink:
+            touched = spark.read.parquet(f"{sink}/epoch={epoch}").select("batch_start").distinct()
+            until_now = R.read_epochs(spark, sink, PARTIAL_COUNTS).where(F.col("epoch") <= epoch)
+            top = _top_words(_merged_counts(until_now.join(touched, "batch_start", "left_semi")), k)
+            top.write.mode("overwrite").parquet(f"{top_sink}/epoch={epoch}")
+
+    writer = _write_fresh(stream, sink, keys_path, write)
+    query = R.run(writer, checkpoint, trigger, spark, state_partitions)
     return StreamRun(sink, checkpoint, query)
 
 
@@ -92,10 +116,14 @@ def start_interval_offset_ranges(stream: DataFrame, sink: str, checkpoint: str,
     return StreamRun(sink, checkpoint, query)
 
 
+def _merged_counts(parts: DataFrame) -> DataFrame:
+    words = parts.where(F.col("word").isNotNull())
+    return words.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
+
+
 def interval_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """``batch_start, word, count`` merged over every micro-batch written."""
-    parts = R.read_epochs(spark, sink, PARTIAL_COUNTS).where(F.col("word").isNotNull())
-    return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
+    return _merged_counts(R.read_epochs(spark, sink, PARTIAL_COUNTS))
 
 
 def interval_vocab_sizes(spark: SparkSession, sink: str) -> DataFrame:
@@ -104,18 +132,24 @@ def interval_vocab_sizes(spark: SparkSession, sink: str) -> DataFrame:
     return parts.groupBy("batch_start").agg(F.count_distinct("word").cast("long").alias("distinct_words"))
 
 
-def interval_top_words(spark: SparkSession, sink: str, k: int = 10) -> DataFrame:
+def _top_words(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent words of each interval, ties by word.
 
     The filter on ``row_number`` lets Spark keep only the top rows of each
     interval before the shuffle, so a very busy interval stays cheap.
     """
-    counts = interval_word_counts(spark, sink)
     order = Window.partitionBy("batch_start").orderBy(F.desc("count"), F.asc("word"))
     ranked = counts.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("batch_start", "rank", "word", "count")
 
 
+def interval_top_words(spark: SparkSession, top_sink: str) -> DataFrame:
+    """The stored top words of each interval, from the last micro-batch with lines of it."""
+    stored = R.read_epochs(spark, top_sink, TOP_WORDS)
+    newest = stored.groupBy("batch_start").agg(F.max("epoch").alias("epoch"))
+    return stored.join(newest, ["batch_start", "epoch"]).select("batch_start", "rank", "word", "count")
+
+
 def interval_offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
     parts = R.read_epochs(spark, sink, PARTIAL_RANGES)
     return parts.groupBy("batch_start", "topic", "partition").agg(
@@ -124,30 +158,26 @@ def interval_offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_name: str,
-                            lateness: str = R.DEFAULT_LATENESS, trigger: dict | None = None,
-                            state_partitions: int | None = None,
-                            rocksdb_state: bool = False) -> StreamRun:
-    """Keep running totals of lower-cased word tokens; upsert changes to a hash.
-
-    The totals are Spark streaming state (checkpointed, so a restart resumes
-    them; ``rocksdb_state`` keeps a large vocabulary off the JVM heap); after
-    every micro-batch the changed totals are appended with the batch's
-    epoch, and the hash holds the newest total of each field.
+                            trigger: dict | None = None, state_partitions: int | None = None,
+                            keys_path: str | None = None) -> StreamRun:
+    """Keep running totals of lower-cased word tokens in a named hash.
+
+    Every micro-batch stores its own counts under its epoch; the hash holds
+    their sums, so a replayed micro-batch replaces what it stored before.
     """
-    unique = R.unique_records(stream, lateness)
-    tokens = unique.select(F.explode(word_tokens(as_text(F.col("value")))).alias("field"))
-    totals = tokens.groupBy("field").agg(F.count(F.lit(1)).alias("count"))
 
-    def build(batch: DataFrame) -> DataFrame:
-        return batch.select(F.lit(hash_name).alias("hash"), "field", "count")
+    def write(fresh: DataFrame, epoch: int) -> None:
+        tokens = fresh.select(F.explode(word_tokens(as_text(F.col("value")))).alias("field"))
+        counts = tokens.groupBy("field").agg(F.count(F.lit(1)).alias("count"))
+        counts.select(F.lit(hash_name).alias("hash"), "field", "count").write.mode("overwrite").parquet(
+            f"{sink}/epoch={epoch}")
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(R.epoch_writer(sink, build))
-    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions, rocksdb_state)
+    writer = _write_fresh(stream, sink, keys_path, write)
+    query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
     return StreamRun(sink, checkpoint, query)
 
 
 def word_hash(spark: SparkSession, sink: str) -> DataFrame:
-    """The hash: the newest total of each field, as decimal text."""
-    ups = R.read_epochs(spark, sink, HASH_UPDATES)
-    latest = ups.groupBy("hash", "field").agg(F.max_by("count", "epoch").alias("count"))
-    return latest.select("hash", "field", F.col("count").cast("string").alias("value"))
+    """The hash: the total of each field, as decimal text."""
+    totals = R.read_epochs(spark, sink, HASH_UPDATES).groupBy("hash", "field").agg(F.sum("count").alias("count"))
+    return totals.select("hash", "field", F.col("count").cast("string").alias("value"))

@@ -70,9 +70,17 @@ def test_interval_counts_survive_restart(spark, tmp_path):
 
 def test_top_words_and_offset_ranges(spark, tmp_path):
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    run_twice(spark, tmp_path, lambda s: WS.start_interval_word_counts(s, sink, ck, seconds=2))
-    top = WS.interval_top_words(spark, sink, k=2).where(F.col("batch_start") == T0).orderBy("rank")
-    assert [(r["rank"], r.word, r["count"]) for r in top.collect()] == [(1, "a", 3), (2, "", 2)]
+    top_sink = str(tmp_path / "top")
+    seen = []
+
+    def start(stream):
+        WS.start_interval_word_counts(stream, sink, ck, seconds=2, top_sink=top_sink, k=2)
+        top = WS.interval_top_words(spark, top_sink).where(F.col("batch_start") == T0).orderBy("rank")
+        seen.append([(r["rank"], r.word, r["count"]) for r in top.collect()])
+
+    run_twice(spark, tmp_path, start)
+    # A late line of the restart changes what the first run had stored.
+    assert seen == [[(1, "", 2), (2, "a", 2)], [(1, "a", 3), (2, "", 2)]]
 
     sink2, ck2 = str(tmp_path / "sink2"), str(tmp_path / "ck2")
     src = str(tmp_path / "src")
@@ -90,9 +98,19 @@ def test_running_hash_resumes_state(spark, tmp_path):
     run_twice(spark, tmp_path, lambda s: WS.start_running_word_hash(s, sink, ck, "h"))
     got = {r.field: r.value for r in WS.word_hash(spark, sink).collect()}
     assert got == {"a": "4", "b": "3", "c": "1", "it": "1", "s": "1"}
-    ups = R.read_epochs(spark, sink, WS.HASH_UPDATES).where(F.col("field") == "a").orderBy("epoch")
-    counts = [r["count"] for r in ups.collect()]
-    assert counts == sorted(counts) and counts[-1] == 4
+
+
+def test_running_hash_counts_late_records_once(spark, tmp_path):
+    """A partition that starts days after another ended, and a copy as late as that."""
+    src, sink, ck = (str(tmp_path / n) for n in ("src", "sink", "ck"))
+    os.makedirs(src)
+    day = 86_400
+    write_batch(spark, src, 0, [rec(0, 0, "a b", 5 * day), rec(0, 1, "a", 6 * day)])
+    write_batch(spark, src, 1, [rec(1, 0, "a c", 0), rec(1, 1, "late", 1)])
+    write_batch(spark, src, 2, [rec(0, 0, "a b", 5 * day), rec(1, 0, "a c", 0), rec(1, 2, "b", 9 * day)])
+    WS.start_running_word_hash(R.record_stream(spark, src, max_files_per_trigger=1), sink, ck, "h")
+    got = {r.field: r.value for r in WS.word_hash(spark, sink).collect()}
+    assert got == {"a": "3", "b": "2", "c": "1", "late": "1"}
 
 
 def test_ingest_lands_each_record_once(spark, tmp_path):
@@ -113,8 +131,6 @@ def test_state_partitions_apply_to_the_stream_only(spark, tmp_path):
     run = WS.start_running_word_hash(R.record_stream(spark, src, file_glob="batch-*.parquet"),
                                      sink, ck, "h", state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    state = os.path.join(ck, "state", "0")
-    assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
     assert {r.field for r in WS.word_hash(spark, sink).collect()} == {"a", "b", "c"}
 
 
@@ -145,13 +161,3 @@ def test_copies_are_recognised_however_late(spark, tmp_path):
     stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
     ingest.start_topic_ingest(stream, table, ck2)
     assert sorted((r.partition, r.offset) for r in ingest.landed(spark, table).collect()) == [(0, 0), (0, 1)]
-
-
-def test_running_hash_with_rocksdb_state(spark, tmp_path):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    run_twice(spark, tmp_path, lambda s: WS.start_running_word_hash(s, sink, ck, "h", rocksdb_state=True))
-    got = {r.field: r.value for r in WS.word_hash(spark, sink).collect()}
-    assert got == {"a": "4", "b": "3", "c": "1", "it": "1", "s": "1"}
-    assert spark.conf.get(key, None) == before
