@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import xxhash
 
-CACHED_WORDS = 1_000_000
+#: Words whose hashes a worker keeps: the first ones met, which are the common ones.
+CACHED_WORDS = 200_000
 #: Odd, so that its powers can be inverted modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -32,12 +33,12 @@ def whole_groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterato
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once per worker."""
+    """64-bit hashes of words; those of common words are computed once per worker."""
 
     def __missing__(self, word: bytes | str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = out = xxhash.xxh64_intdigest(word)
+        out = xxhash.xxh64_intdigest(word)
+        if len(self) < CACHED_WORDS:
+            self[word] = out
         return out
 
     def of(self, words: list) -> np.ndarray:

@@ -38,13 +38,14 @@ TASK_PIECES = 50_000
 SEARCH_STEPS = 20_000
 #: Fillings tried for a sequence at most.
 WIDTH = 32
-CACHED_WORDS = 1_000_000
+#: Words whose ids a worker keeps.
+CACHED_WORDS = 400_000
 #: No token spans white space, so these chunks are encoded on their own.
 CHUNKS = re.compile(r"[^ \t\n\r]+")
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian bytes, each distinct word encoded once."""
+    """Token ids of texts as little-endian bytes; common words are encoded once."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -53,21 +54,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.words: dict[str, bytes] = {}
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word; those met first, which are the common ones, are kept."""
         new = [w for w in dict.fromkeys(words) if w not in self.words]
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        learnt = {w: np.array(c.ids, dtype="<u4").tobytes() for w, c in zip(new, coded, strict=True)}
+        self.words.update(islice(learnt.items(), max(0, CACHED_WORDS - len(self.words))))
+        return {w: self.words.get(w) or learnt.get(w, b"") for w in dict.fromkeys(words)}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         for text in texts:
             words = CHUNKS.findall(text or "")
             try:
                 yield b"".join(map(self.words.__getitem__, words))
             except KeyError:
-                if len(self.words) > CACHED_WORDS:  # common words were met first
-                    self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
-                self._learn(words)
-                yield b"".join(map(self.words.__getitem__, words))
+                yield b"".join(map(self._encoded(words).__getitem__, words))
 
 
 @lru_cache(maxsize=4)
@@ -170,7 +171,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, size: int, id_col: str, tex
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for ident, ids in zip(batch["id"], encoder.encode(batch["text"].tolist()), strict=True):
+            for ident, ids in zip(batch["id"], encoder.encode(batch["text"]), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
