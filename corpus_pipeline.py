@@ -17,6 +17,8 @@ from tablewright.workspace import run_dir
 
 #: A language must be at least this likely; texts without letters never are.
 MIN_LANGUAGE_SCORE = 0.5
+#: Fewer than by default, as the workers also hold what earlier stages left in memory.
+CACHED_WORDS = 100_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return packing.pack_documents(docs, token_counts.default_tokenizer("word_bpe_49k.json"))
+    tokenizer = token_counts.default_tokenizer("word_bpe_49k.json")
+    return packing.pack_documents(docs, tokenizer, cached_words=CACHED_WORDS)
 
 
 STAGES = [

@@ -39,7 +39,7 @@ SEARCH_STEPS = 20_000
 #: Fillings tried for a sequence at most.
 WIDTH = 32
 #: Words whose ids a worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: No token spans white space, so these chunks are encoded on their own.
 CHUNKS = re.compile(r"[^ \t\n\r]+")
 
@@ -47,11 +47,12 @@ CHUNKS = re.compile(r"[^ \t\n\r]+")
 class WordEncoder:
     """Token ids of texts as little-endian bytes; common words are encoded once."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
@@ -59,7 +60,7 @@ class WordEncoder:
         new = [w for w in dict.fromkeys(words) if w not in self.words]
         coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         learnt = {w: np.array(c.ids, dtype="<u4").tobytes() for w, c in zip(new, coded, strict=True)}
-        self.words.update(islice(learnt.items(), max(0, CACHED_WORDS - len(self.words))))
+        self.words.update(islice(learnt.items(), max(0, self.cached_words - len(self.words))))
         return {w: self.words.get(w) or learnt.get(w, b"") for w in dict.fromkeys(words)}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -72,9 +73,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
     """The encoder of a tokenizer file, loaded once per worker."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, cached_words)
 
 
 def _best_fit(counts: np.ndarray, size: int) -> list[list[int]]:
@@ -163,11 +164,13 @@ def pack_lengths(lengths: np.ndarray, size: int = SEQUENCE, steps: int = SEARCH_
     return best
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, size: int, id_col: str, text_col: str) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, size: int, id_col: str, text_col: str, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """``id, piece, start, length, ids_crc32`` of every document's pieces."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file, cached_words)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
@@ -189,13 +192,14 @@ def pack_documents(
     task_pieces: int = TASK_PIECES,
     id_col: str = "doc_id",
     text_col: str = "text",
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
-    """Cut and pack every document.
+    """Cut and pack every document; each worker keeps the ids of ``cached_words`` words.
 
     Returns per piece ``<id_col>, piece, start, length, ids_crc32, sequence_id,
     offset``: where it begins in its document, and its sequence and place there.
     """
-    pieces = cut_lineage(cut_pieces(docs, tokenizer_file, size, id_col, text_col))
+    pieces = cut_lineage(cut_pieces(docs, tokenizer_file, size, id_col, text_col, cached_words))
     tasks = max(1, round(pieces.count() / task_pieces))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
