@@ -34,10 +34,14 @@ JOBS = {
     "score_applicants_to_partition": scorecard_jobs.score_applicants_to_partition,
     "score_export_job": scorecard_jobs.score_export_job,
     "udf_md5_or_empty": scorecard_jobs.udf_md5_or_empty,
+    "scorecard_stability_job": scorecard_jobs.scorecard_stability_job,
+    "score_history_job": scorecard_jobs.score_history_job,
+    "score_cells_audit_job": scorecard_jobs.score_cells_audit_job,
     "cells_current_view": cell_jobs.cells_current_view,
     "cells_column_scan": cell_jobs.cells_column_scan,
     "cells_delete": cell_jobs.cells_delete,
     "cells_create_table": cell_jobs.cells_create_table,
+    "cells_put_delete_roundtrip": cell_jobs.cells_put_delete_roundtrip,
     "rows_to_cells": cell_jobs.rows_to_cells,
     "token_load_job": cell_jobs.token_load_job,
     "token_rejects": cell_jobs.token_rejects,

@@ -7,7 +7,7 @@ final step.  SQL therefore writes the aggregate as
 ``long_average_of(sum(x), count(x))``, and that scales like any built-in
 aggregate.  ``long_average(x)`` is the same mean as a single SQL aggregate
 call; it is a grouped pandas function, which has no map-side step, so it is
-meant for small groups only.
+meant for small groups only; a group without values gives null there, not NaN.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ def split_literal(col: Column, sep: str) -> Column:
     if len(sep) != 1:
         raise ValueError("sep must be one character")
     esc = _java_regex_literal(sep)
-    trimmed = F.regexp_replace(col, f"(?:{esc})+\\z", "")
+    trimmed = F.rtrim(col, F.lit(sep))
     return (
         F.when(col.isNull(), F.lit(None))
         .when(col == "", F.array(F.lit("")))

@@ -4,7 +4,8 @@ A cell table has the columns ``rowkey, family, qualifier, value, version``;
 each row is one version of the cell ``(rowkey, family, qualifier)``.  Writes
 append; the current value of a cell is the row with the greatest
 ``(version, value)``.  Families are the physical partitions of the stored
-table, so a scan of one family reads only its folder.
+table, so a scan of one family reads only its folder.  A family is a name, which
+may be empty; a null one is the empty name.
 """
 
 from __future__ import annotations
@@ -132,7 +133,9 @@ def put_cells(cells: DataFrame, table_path: str) -> None:
 
 
 def read_cells(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CELL_SCHEMA).parquet(table_path).select(*CELL_COLUMNS)
+    stored = spark.read.schema(CELL_SCHEMA).parquet(table_path)
+    # Partition folders don't tell the empty name from null.
+    return stored.withColumn("family", F.coalesce("family", F.lit(""))).select(*CELL_COLUMNS)
 
 
 def create_cell_table(spark: SparkSession, name: str, location: str, families: list[str]) -> bool:

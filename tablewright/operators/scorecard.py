@@ -188,9 +188,11 @@ def latest_submissions(applicants: DataFrame) -> DataFrame:
 
 
 def score(applicants: DataFrame, card: Scorecard = RULE_SCORECARD, as_of_year: int = 2019,
-          dedupe: bool = True) -> DataFrame:
+          dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Wide integer scores, one row per kept identity.
 
+    Columns named in ``carry`` are kept from the applicant's row.
+
     Input rows are the raw applicants; refused rows are left out here (see
     :func:`rejected`).
     """
@@ -201,7 +203,7 @@ def score(applicants: DataFrame, card: Scorecard = RULE_SCORECARD, as_of_year: i
     grades = card.grade_columns(age)
     names = [F.col(NAME).alias("userName"), F.col(IDENTITY).alias("identity"),
              F.col(MOBILE).alias("phoneNumber")]
-    scored = rows.select(*names, *grades)
+    scored = rows.select(*carry, *names, *grades)
     total = None
     for g in card.grades:
         total = F.col(g) if total is None else total + F.col(g)

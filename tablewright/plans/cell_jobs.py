@@ -117,6 +117,22 @@ def cells_create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).groupBy("family").agg(F.count(F.lit(1)).alias("cells"))
 
 
+def cells_put_delete_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell's value before and after its newest version is deleted from a cell table.
+
+    Shows that a delete brings back the previous version, and null where none is left.
+    """
+    out = workspace.run_dir(spark, "cell_roundtrip")
+    C.put_cells(read_table(spark, tables_dir, "score_cells"), f"{out}/cells")
+    stored = C.read_cells(spark, f"{out}/cells")
+    before = C.current_cells(stored)
+    C.put_cells(C.delete_newest(stored, before.select(*C.CELL_KEY)), f"{out}/cells_after")
+    after = C.current_cells(C.read_cells(spark, f"{out}/cells_after"))
+    return before.select(*C.CELL_KEY, F.col("value").alias("value_before")).join(
+        after.select(*C.CELL_KEY, F.col("value").alias("value_after")), C.CELL_KEY, "left"
+    )
+
+
 # Reference SQL (DuckDB dialect) for the cell queries.
 CURRENT_CELLS_SQL = """
 SELECT rowkey, family, qualifier, value, version FROM (
@@ -172,3 +188,12 @@ SELECT *, CASE WHEN token_expires IS NULL OR token_auth_id IS NULL THEN 'null_ke
 FROM tokens
 WHERE token_expires IS NULL OR token_auth_id IS NULL OR token_expires || token_auth_id = ''
 """
+
+CELLS_ROUNDTRIP_SQL = """
+WITH ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY rowkey, family, qualifier ORDER BY version DESC) AS age
+  FROM score_cells)
+SELECT rowkey, family, qualifier, max(value) FILTER (WHERE age = 1) AS value_before,
+       max(value) FILTER (WHERE age = 2) AS value_after
+FROM ranked GROUP BY rowkey, family, qualifier
+"""

@@ -9,6 +9,7 @@ from tablewright.functions.text import strip_quotes
 from tablewright.operators.latest import latest_per_key
 from tablewright.operators.updates import update_in_place
 from tablewright.sources.tables import read_table
+from tablewright.workspace import cut_lineage
 
 RUN_DONE = 3
 RUN_FAILED = 2
@@ -29,12 +30,12 @@ def newest_run(runs: DataFrame, name: str) -> DataFrame:
 
 
 def status_update(runs: DataFrame, name: str, failed: bool, error: str | None) -> DataFrame:
-    """The update row for the newest run of ``name``: id, status and error."""
+    """The update row for the newest run of ``name``: id, status, error and its dt."""
     target = newest_run(runs, name)
     if failed:
         return target.select("id", F.lit(RUN_FAILED).alias("run_status"),
-                             strip_quotes(F.lit(error)).alias("error_msg"))
-    return target.select("id", F.lit(RUN_DONE).alias("run_status"), F.col("error_msg"))
+                             strip_quotes(F.lit(error)).alias("error_msg"), "dt")
+    return target.select("id", F.lit(RUN_DONE).alias("run_status"), "error_msg", "dt")
 
 
 def set_run_status(spark: SparkSession, table: str, name: str, failed: bool = False,
@@ -44,7 +45,7 @@ def set_run_status(spark: SparkSession, table: str, name: str, failed: bool = Fa
     The table is partitioned by ``dt``; only the partition holding the
     target row is rewritten.  An unknown name changes nothing.
     """
-    update = status_update(spark.table(table), name, failed, error)
+    update = cut_lineage(status_update(spark.table(table), name, failed, error))  # one row, used twice
     update_in_place(spark, table, update, "id", ["run_status", "error_msg"], partition_col="dt")
 
 

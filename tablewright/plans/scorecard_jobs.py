@@ -6,13 +6,15 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablewright import workspace
 from tablewright.functions.digest import register_md5_or_empty
 from tablewright.operators import cells as C
 from tablewright.operators import scorecard as S
+from tablewright.operators.stability import stability
 from tablewright.sources.partitioned import create_partitioned_table, overwrite_partition
 from tablewright.sources.tables import read_table
 
@@ -147,9 +149,9 @@ def score_export_job(spark: SparkSession, tables_dir: str, dt: str = "20180101")
 def udf_md5_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint applicant mobiles with the SQL function ``md5_or_empty``."""
     name = register_md5_or_empty(spark)
-    read_table(spark, tables_dir, "applicants").createOrReplaceTempView("applicants")
     return spark.sql(
-        f"SELECT individual_identity, {name}(individual_card_mobile) AS mobile_md5 FROM applicants"
+        f"SELECT individual_identity, {name}(individual_card_mobile) AS mobile_md5 FROM {{applicants}}",
+        applicants=read_table(spark, tables_dir, "applicants"),
     )
 
 
@@ -158,6 +160,60 @@ def scorecard_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.score(read_table(spark, tables_dir, "applicants"))
 
 
+STABILITY_COLUMNS = ["ageGrade", "genderGrade", "marryGrade", "educationGrade", "rentGrade",
+                     "workTypeGrade", "sumGrade"]
+
+
+def scorecard_stability_job(spark: SparkSession, tables_dir: str, as_of_year: int = 2019) -> DataFrame:
+    """How far each month's grades have moved from the first month's, as stability indexes."""
+    scores = S.score(read_table(spark, tables_dir, "applicants"), S.BANDED_SCORECARD, as_of_year,
+                     carry=("apply_time",))
+    monthly = scores.withColumn("month", F.trunc("apply_time", "month"))
+    moved = stability(monthly, "month", STABILITY_COLUMNS)
+    return moved.select("month", F.col("column").alias("grade"), F.col("rows").alias("applicants"), "psi")
+
+
+def score_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve score columns of each row key as they stood in every period.
+
+    Every version of a row key's cells starts a period, which its next version ends.
+    """
+    cells = read_table(spark, tables_dir, "score_cells").where(
+        (F.col("family") == SCORE_FAMILY) & F.col("qualifier").isin(S.SCORE_COLUMNS)
+    )
+    written = cells.groupBy("rowkey", F.col("version").alias("valid_from")).agg(
+        *[F.max(F.when(F.col("qualifier") == c, F.col("value"))).alias(c) for c in S.SCORE_COLUMNS]
+    )
+    versions = Window.partitionBy("rowkey").orderBy("valid_from")
+    return written.select(
+        "rowkey",
+        "valid_from",
+        F.lead("valid_from").over(versions).alias("valid_to"),
+        *[F.last(c, ignorenulls=True).over(versions).alias(c) for c in S.SCORE_COLUMNS],
+    )
+
+
+def score_cells_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys whose current score cells should not be exported, each with the first reason."""
+    rows = C.cells_to_rows(read_table(spark, tables_dir, "score_cells"), SCORE_FAMILY, S.SCORE_COLUMNS)
+
+    def number(name: str) -> Column:
+        return F.when(F.col(name).rlike(r"^[0-9]{1,9}\z"), F.col(name).try_cast("long"))
+
+    computed = sum((number(c) for c in S.GRADE_COLUMNS[1:]), number(S.GRADE_COLUMNS[0]))
+    absent = F.greatest(*[F.col(c).isNull() for c in S.SCORE_COLUMNS])
+    no_number = F.greatest(*[number(c).isNull() for c in [*S.GRADE_COLUMNS, "sumGrade"]])
+    reason = (
+        F.when(absent, F.lit("missing_cell"))
+        .when(no_number, F.lit("not_a_number"))
+        .when(number("sumGrade") != computed, F.lit("wrong_sum"))
+        .when(F.col("identity") != F.col("rowkey"), F.lit("wrong_identity"))
+    )
+    return rows.select(
+        "rowkey", reason.alias("reason"), F.col("sumGrade").alias("stored_sum"), computed.alias("computed_sum")
+    ).where(F.col("reason").isNotNull())
+
+
 # Reference SQL (DuckDB dialect) for the scorecard queries, over tables named
 # as in the tables folder.  Digits of scripts other than ASCII and full-width
 # are not converted here.
@@ -316,3 +372,30 @@ APPLICANT_REJECT_SUMMARY_SQL = _CLASSIFIED_SQL + """
 SELECT reject_reason, dt, count(*) AS rows FROM classified
 WHERE reject_reason IS NOT NULL GROUP BY reject_reason, dt
 """
+
+_CURRENT_SCORES_SQL = "SELECT rowkey, " + ", ".join(
+    f"""(arg_max(value, (version, value)) FILTER (WHERE family = '{SCORE_FAMILY}' AND qualifier = '{c}')) AS {c}"""
+    for c in S.SCORE_COLUMNS
+) + " FROM score_cells GROUP BY rowkey"
+_NUMBERS = {c: f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,9}}') THEN TRY_CAST({c} AS BIGINT) END"
+            for c in S.SCORE_COLUMNS[3:]}
+SCORE_AUDIT_SQL = f"""
+WITH cur AS ({_CURRENT_SCORES_SQL}), checked AS (
+  SELECT rowkey, sumGrade AS stored_sum, {" + ".join(f"({_NUMBERS[c]})" for c in S.GRADE_COLUMNS)} AS computed_sum,
+         CASE WHEN {" OR ".join(f"{c} IS NULL" for c in S.SCORE_COLUMNS)} THEN 'missing_cell'
+              WHEN {" OR ".join(f"({n}) IS NULL" for n in _NUMBERS.values())} THEN 'not_a_number'
+              WHEN ({_NUMBERS["sumGrade"]}) <> computed_sum THEN 'wrong_sum'
+              WHEN identity <> rowkey THEN 'wrong_identity' END AS reason
+  FROM cur)
+SELECT rowkey, reason, stored_sum, computed_sum FROM checked WHERE reason IS NOT NULL
+"""
+_SCORE_NAMES_SQL = ", ".join(f"'{c}'" for c in S.SCORE_COLUMNS)
+SCORE_HISTORY_SQL = f"""
+WITH c AS (SELECT * FROM score_cells WHERE family = '{SCORE_FAMILY}' AND qualifier IN ({_SCORE_NAMES_SQL})),
+periods AS (SELECT DISTINCT rowkey, version AS valid_from FROM c)
+SELECT p.rowkey, p.valid_from,
+       (SELECT min(n.valid_from) FROM periods n WHERE n.rowkey = p.rowkey AND n.valid_from > p.valid_from) AS valid_to,
+       {", ".join(f"arg_max(c.value, (c.version, c.value)) FILTER (WHERE c.qualifier = '{c}') AS {c}" for c in S.SCORE_COLUMNS)}
+FROM periods p JOIN c ON c.rowkey = p.rowkey AND c.version <= p.valid_from
+GROUP BY p.rowkey, p.valid_from
+"""

@@ -10,6 +10,7 @@ from tablewright.functions.text import register_word_tokens
 from tablewright.operators import words as W
 from tablewright.sources import topics as T
 from tablewright.sources.tables import read_table
+from tablewright.sources.text import read_text_lines
 
 
 def text_lines(records: DataFrame) -> DataFrame:
@@ -41,12 +42,22 @@ def approx_vocab_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def udtf_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word tokens of each line through the SQL table function."""
     name = register_word_tokens(spark)
-    text_lines(read_table(spark, tables_dir, "line_records")).createOrReplaceTempView("text_lines")
     return spark.sql(
-        f"SELECT r.partition, r.offset, t.token, t.one FROM text_lines r, LATERAL {name}(r.value) t"
+        f"SELECT r.partition, r.offset, t.token, t.one FROM {{lines}} r, LATERAL {name}(r.value) t",
+        lines=text_lines(read_table(spark, tables_dir, "line_records")),
     )
 
 
+def count_words_of_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Count the space-separated words of the text files at ``path``.
+
+    Writes one line per word to ``out``: the word, two spaces, its count.
+    """
+    counts = workspace.cut_lineage(W.word_counts(read_text_lines(spark, path)))
+    counts.select(F.concat("word", F.lit("  "), F.col("count").cast("string"))).write.text(out)
+    return counts
+
+
 # Reference SQL (DuckDB dialect) for inputs that are valid UTF-8.
 _LINES_SQL = """
 WITH lines AS (
@@ -75,3 +86,17 @@ SELECT "partition", "offset", token, 1 AS one FROM (
          unnest(list_filter(regexp_split_to_array(lower(value), '[^a-z0-9_]+'), lambda t: t <> '')) AS token
   FROM lines)
 """
+
+# Over texts kept one after another in files, each followed by a line feed.
+FILE_WORD_COUNT_SQL = """
+WITH lines AS (
+  SELECT unnest(string_split(replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10))) AS value
+  FROM documents WHERE text IS NOT NULL
+), tokens AS (
+  SELECT unnest(CASE WHEN value = '' THEN ['']
+                     WHEN rtrim(value, ' ') = '' THEN CAST([] AS VARCHAR[])
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM lines
+)
+SELECT word, count(*) AS count FROM tokens GROUP BY word
+"""

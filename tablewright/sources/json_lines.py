@@ -1,26 +1,28 @@
-"""JSON-lines files read with an inferred schema."""
+"""JSON-lines files read with inferred fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+from tablewright.functions.json_fields import is_json_object, json_fields
+from tablewright.sources.text import read_text_lines
 
 
-def read_json_lines(spark: SparkSession, path: str, primitives_as_text: bool = True) -> DataFrame:
-    """Read a JSON-lines file, inferring the schema; broken lines are dropped.
+def read_json_lines(spark: SparkSession, path: str, fields: list[str] | None = None) -> DataFrame:
+    """One row per line that is a JSON object, one text column per field of the file.
 
-    Field names are inferred from the file.  With ``primitives_as_text``
-    every number, boolean and string keeps its JSON text, so a field whose
-    values mix numbers and quoted numbers is not widened to a lossy type;
-    callers parse the text.  Blank lines give no row.  Lines that are not a
-    JSON object are kept by the reader in ``_corrupt_record`` and removed here.
+    Field names are inferred from the file and compared exactly; with ``fields``
+    only those named are read, as far as the file has them.  Values keep their
+    JSON text, so a field that mixes numbers and quoted numbers loses nothing.
+    All other lines (empty, broken, arrays, several values, an object that
+    repeats a key) give no row.
     """
-    reader = spark.read.option("columnNameOfCorruptRecord", CORRUPT)
-    if primitives_as_text:
-        reader = reader.option("primitivesAsString", "true")
-    df = reader.json(path)
-    if CORRUPT in df.columns:
-        df = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    return df
+    lines = read_text_lines(spark, path).where(is_json_object(F.col("value")))
+    names = lines.select(F.explode(F.json_object_keys("value")).alias("name")).distinct()
+    if fields is not None:
+        names = names.where(F.col("name").isin(fields))
+    found = sorted(r.name for r in names.collect())
+    return lines.select(json_fields(F.col("value"), found).alias("record")).select(
+        *[F.col(f"record.`{name}`") for name in found] or [F.lit(None).alias("empty")]
+    )

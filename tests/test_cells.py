@@ -87,3 +87,28 @@ def test_unpartitioned_update_switches_to_new_version(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.table("rules_versions").collect()) == [(1, 0), (2, 3)]
     assert table_location(spark, "rules_versions") != before
     assert sorted((tuple(r) for r in spark.read.parquet(before).collect()), key=repr) == [(1, 0), (2, None)]
+
+
+def test_empty_family_is_a_name(spark, tmp_path):
+    rows = [("1", "", "age", "22", 1), ("1", "cf", "age", "23", 1), ("1", "", "", "", 2)]
+    C.put_cells(spark.createDataFrame(rows, C.CELL_SCHEMA), str(tmp_path / "cells"))
+    stored = C.read_cells(spark, str(tmp_path / "cells"))
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(rows)
+    one_family = stored.where("family = 'cf'")
+    assert [r.value for r in one_family.collect()] == ["23"]
+    scan = one_family._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(coalesce(family" in scan
+
+
+def test_update_leaves_other_partitions_alone(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], "id long, run_status int, dt string")
+    rows.write.partitionBy("dt").option("path", str(tmp_path / "t")).saveAsTable("runs_apart")
+
+    def files(dt):
+        return sorted(p.name for p in (tmp_path / "t" / f"dt={dt}").glob("*.parquet"))
+
+    before = files("a"), files("b")
+    update = spark.createDataFrame([(2, 3, "b")], "id long, run_status int, dt string")
+    update_in_place(spark, "runs_apart", update, "id", ["run_status"], partition_col="dt")
+    assert files("a") == before[0] and files("b") != before[1]
+    assert sorted((r.id, r.run_status) for r in spark.table("runs_apart").collect()) == [(1, 0), (2, 3)]

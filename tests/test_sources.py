@@ -6,6 +6,7 @@ import uuid
 
 from tablewright.operators.words import word_counts
 from tablewright.plans import jdbc_jobs
+from tablewright.plans.word_jobs import count_words_of_files
 from tablewright.sources import jdbc
 from tablewright.sources.text import read_text_lines
 
@@ -50,3 +51,11 @@ def test_text_lines(spark, tmp_path):
     path.write_text("a b a\n\n  x\n", encoding="utf-8")
     counts = {r.word: r["count"] for r in word_counts(read_text_lines(spark, str(path))).collect()}
     assert counts == {"a": 2, "b": 1, "": 3, "x": 1}
+
+
+def test_words_of_files_are_written_as_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("a  b a \r\n\n   \rx\ty\n", encoding="utf-8")
+    counts = count_words_of_files(spark, str(tmp_path / "a.txt"), str(tmp_path / "counts"))
+    assert {r.word: r["count"] for r in counts.collect()} == {"a": 2, "": 2, "b": 1, "x\ty": 1}
+    lines = sorted(r.value for r in read_text_lines(spark, str(tmp_path / "counts")).collect())
+    assert lines == ["  2", "a  2", "b  1", "x\ty  1"]
