@@ -97,7 +97,7 @@ def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, se
         if top_sink:
             touched = spark.read.parquet(f"{sink}/epoch={epoch}").select("batch_start").distinct()
             until_now = R.read_epochs(spark, sink, PARTIAL_COUNTS).where(F.col("epoch") <= epoch)
-            top = _top_words(_merged_counts(until_now.join(touched, "batch_start", "left_semi")), k)
+            top = top_words(merged_counts(until_now.join(touched, "batch_start", "left_semi")), k)
             top.write.mode("overwrite").parquet(f"{top_sink}/epoch={epoch}")
 
     writer = _write_fresh(stream, sink, keys_path, write)
@@ -116,14 +116,14 @@ def start_interval_offset_ranges(stream: DataFrame, sink: str, checkpoint: str,
     return StreamRun(sink, checkpoint, query)
 
 
-def _merged_counts(parts: DataFrame) -> DataFrame:
+def merged_counts(parts: DataFrame) -> DataFrame:
     words = parts.where(F.col("word").isNotNull())
     return words.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def interval_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """``batch_start, word, count`` merged over every micro-batch written."""
-    return _merged_counts(R.read_epochs(spark, sink, PARTIAL_COUNTS))
+    return merged_counts(R.read_epochs(spark, sink, PARTIAL_COUNTS))
 
 
 def interval_vocab_sizes(spark: SparkSession, sink: str) -> DataFrame:
@@ -132,7 +132,7 @@ def interval_vocab_sizes(spark: SparkSession, sink: str) -> DataFrame:
     return parts.groupBy("batch_start").agg(F.count_distinct("word").cast("long").alias("distinct_words"))
 
 
-def _top_words(counts: DataFrame, k: int) -> DataFrame:
+def top_words(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent words of each interval, ties by word.
 
     The filter on ``row_number`` lets Spark keep only the top rows of each

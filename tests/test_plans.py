@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tablewright.plans import cell_jobs, run_jobs, scorecard_jobs, stream_jobs, topic_jobs, word_jobs
+from tablewright.plans import cell_jobs, run_jobs, scorecard_jobs, topic_jobs, word_jobs
+from tablewright.streaming import word_streams
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "AggregateInPandas", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -36,8 +37,10 @@ def test_family_filter_reaches_the_scan(spark, sf_small):
     assert "EqualTo(family,cf)" in text
 
 
-def test_top_words_limit_before_shuffle(spark, sf_small):
-    text = plan(stream_jobs.topic_top_words_stream(spark, sf_small))
+def test_top_words_limit_before_shuffle(spark):
+    # The ranking that every micro-batch of the top-words stream stores.
+    partials = spark.createDataFrame([], word_streams.PARTIAL_COUNTS)
+    text = plan(word_streams.top_words(word_streams.merged_counts(partials.repartition(4)), 10))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
