@@ -11,8 +11,8 @@ row and no task has to hold more than a part, however long a dialogue is.
 
 Defined cases: turns are ordered by number, then speaker, then text; turns
 without a number come first.  Rows that repeat a whole turn are one turn.  A
-null or blank speaker is ``unknown``; a null text is an empty turn.  Turns with
-a null conversation id form one dialogue.  Names and texts can't forge a marker:
+null or blank speaker is ``unknown``; a null text is an empty turn.  A turn with
+a null conversation id belongs to no other and is a dialogue by itself.  Names and texts can't forge a marker:
 inside them a zero-width space parts the marker's opening ``<|``.  A dialogue
 without participants, or an empty table, gives no rows.
 """
@@ -47,16 +47,18 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         )
         .groupBy("conv_id", "part", "turn", "speaker", "said")
         .agg(F.lit(1).alias("one"))
+        # Tells dialogues without an id apart.
+        .withColumn("own", F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(F.struct("turn", "speaker", "said")), 256)).otherwise(""))
     )
-    parts = said.groupBy("conv_id", "part").agg(
+    parts = said.groupBy("conv_id", "own", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")
     )
     people = (
         said.where(F.lower("speaker") != SYSTEM)
-        .select(F.col("conv_id").alias("dialogue"), F.col("speaker").alias("participant"))
+        .select(F.col("conv_id").alias("dialogue"), F.col("own").alias("alone"), F.col("speaker").alias("participant"))
         .distinct()
     )
-    seen = parts.join(people, F.col("conv_id").eqNullSafe(F.col("dialogue")))
+    seen = parts.join(people, F.col("conv_id").eqNullSafe(F.col("dialogue")) & (F.col("own") == F.col("alone")))
 
     def head(t: Column) -> Column:
         return (

@@ -9,7 +9,9 @@ runs mostly share theirs and travel as one row, and within a group the runs are
 sorted to find the repeated ones.
 
 Copies of a text count within a batch before anything is shuffled, as do equal
-rows of different texts, so common passages don't flood their groups.
+rows of different texts, so common passages don't flood their groups.  An anchor
+that is very frequent, such as a stock phrase amid ever different words, has no
+group of its own: its runs are counted one by one, which Spark spreads by run.
 
 Words are runs of anything but ASCII white space.  Defined cases: a null text
 has no words; texts shorter than a window stay as they are; rows may repeat ids.
@@ -33,6 +35,11 @@ ANCHOR = 8
 KEPT = 6
 #: Words that a task hashes at once.
 CHUNK_WORDS = 500_000
+#: Rows of an anchor that a task compares by itself.
+GROUP_ROWS = 100_000
+#: At most so many anchors are named as frequent to all tasks (16 MB); in a corpus
+#: where more have over GROUP_ROWS, groups may be larger.
+FREQUENT_ANCHORS = 2_000_000
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,31 +81,28 @@ def _suffix_rows(texts: list[tuple[int, int, np.ndarray]], window: int, anchor:
     # From the third equal row on, it is known to repeat: it needs no group.
     known = rows.groupby(["anchor", "runs"], sort=False).cumcount() > 1
     rows.loc[known, "runs"] = None
-    rows.loc[known, "anchor"] = rows["key"] + rows["start"]
     return rows
 
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of words covered by repeated runs, for rows with whole anchor groups."""
     sizes = rows["n"].to_numpy()
-    known = rows["runs"].isna().to_numpy()
-    asked, of_asked = rows[~known], sizes[~known]
-    data = np.frombuffer(b"".join(asked["runs"]), dtype=np.uint8).reshape(-1, KEPT)
+    data = np.frombuffer(b"".join(rows["runs"]), dtype=np.uint8).reshape(-1, KEPT)
     runs = np.zeros((len(data), 8), dtype=np.uint8)
     runs[:, :KEPT] = data
     runs = runs.view("<u8").ravel()
-    group = np.repeat(pd.factorize(asked["anchor"])[0], of_asked)
+    group = np.repeat(pd.factorize(rows["anchor"])[0], sizes)
     order = np.lexsort((runs, group))
     same = (runs[order][1:] == runs[order][:-1]) & (group[order][1:] == group[order][:-1])
     hit = np.zeros(len(runs) + 1, dtype=bool)  # one more, so that every span ends
     hit[order[1:][same]] = True
     hit[order[:-1][same]] = True
-    row = np.append(np.repeat(np.arange(len(asked)), of_asked), -1)
-    place = np.arange(len(row)) - np.append(np.repeat(np.cumsum(of_asked) - of_asked, of_asked), 0)
+    row = np.append(np.repeat(np.arange(len(rows)), sizes), -1)
+    place = np.arange(len(row)) - np.append(np.repeat(np.cumsum(sizes) - sizes, sizes), 0)
     edge = np.append(True, row[1:] != row[:-1])
     first = np.nonzero(hit & (edge | ~np.append(False, hit[:-1])))[0]
     last = np.nonzero(hit[:-1] & (edge[1:] | ~hit[1:]))[0]
-    found = asked.iloc[row[first]]
+    found = rows.iloc[row[first]]
     spans = pd.DataFrame(
         {
             "key": found["key"].to_numpy(),
@@ -107,17 +111,22 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
             "stop": found["start"].to_numpy() + place[last] + 1,
         }
     )
-    whole = rows.loc[known, ["key", "check", "start"]].assign(stop=rows["start"] + rows["n"])
-    return pd.concat([spans, whole]).drop_duplicates()
+    return spans.drop_duplicates()
 
 
-def repeated_spans(docs: DataFrame, text: Column, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, text: Column, folder: str, window: int = WINDOW, anchor: int = ANCHOR, group_rows: int = GROUP_ROWS
+) -> DataFrame:
     """``key, check, spans`` of every text with repeated runs.
 
     Texts are named by two hashes; ``spans`` are ranges of places where
-    repeated runs start.
+    repeated runs start.  Suffixes are stored below ``folder``.
     """
 
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.parquet(f"{folder}/{name}")
+
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             # A text's further copies say nothing new once there are two.
@@ -136,20 +145,44 @@ def repeated_spans(docs: DataFrame, text: Column, window: int = WINDOW, anchor:
             if held:
                 yield _suffix_rows(held, window, anchor)
 
-    rows = docs.select(F.xxhash64(text).alias("key"), F.crc32(text).alias("check"), text.alias("text"))
-    dealt = (
-        rows.mapInPandas(suffixes, "anchor long, key long, check long, start int, n int, runs binary")
+    texts = docs.select(F.xxhash64(text).alias("key"), F.crc32(text).alias("check"), text.alias("text"))
+    rows = stored(
+        "suffixes", texts.mapInPandas(suffixes, "anchor long, key long, check long, start int, n int, runs binary")
+    )
+    known = rows.where("runs is null").select("key", "check", "start", (F.col("start") + F.col("n")).alias("stop"))
+    asked = rows.where("runs is not null")
+
+    most = max(group_rows, asked.count() // FREQUENT_ANCHORS)
+    frequent = F.broadcast(stored("frequent", asked.groupBy("anchor").count().where(F.col("count") > most).select("anchor")))
+    grouped = (
+        asked.join(frequent, "anchor", "left_anti")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
+        .mapInPandas(
+            lambda batches: map(_repeated, whole_groups(batches, ["anchor"])), "key long, check long, start int, stop int"
+        )
     )
-    spans = dealt.mapInPandas(
-        lambda batches: map(_repeated, whole_groups(batches, ["anchor"])), "key long, check long, start int, stop int"
+
+    each = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.substring("runs", i * KEPT + 1, F.lit(KEPT)))
+    single = asked.join(frequent, "anchor", "left_semi").select(
+        "anchor", "key", "check", "start", F.posexplode(each).alias("place", "run")
     )
+    # Read back, the counts have no partitioning, so that Spark can split the join at very frequent runs.
+    again = stored("again", single.groupBy("anchor", "run").count().where("count > 1").select("anchor", "run"))
+    start = F.col("start") + F.col("place")
+    counted = single.join(again, ["anchor", "run"]).select("key", "check", start.alias("start"), (start + 1).alias("stop"))
+
+    spans = known.union(grouped).union(counted)
     return spans.groupBy("key", "check").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def without_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, anchor: int = ANCHOR
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = WINDOW,
+    anchor: int = ANCHOR,
+    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Every document without the words that repeated runs cover.
 
@@ -159,9 +192,9 @@ def without_repeats(
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # Read back, the spans have no partitioning of their own, so that Spark can
     # split the join where one text has very many copies.
-    stored = f"{run_dir(docs.sparkSession, 'repeats')}/spans"
-    repeated_spans(docs, text, window, anchor).write.parquet(stored)
-    spans = docs.sparkSession.read.parquet(stored)
+    folder = run_dir(docs.sparkSession, "repeats")
+    repeated_spans(docs, text, folder, window, anchor, group_rows).write.parquet(f"{folder}/spans")
+    spans = docs.sparkSession.read.parquet(f"{folder}/spans")
     rows = docs.select(
         F.col(f"`{id_col}`").cast("string").alias("id"), F.xxhash64(text).alias("key"), F.crc32(text).alias("check"), text.alias("text")
     )

@@ -113,12 +113,13 @@ def test_links_of_dense_and_of_split_nodes(spark, node_rows):
     assert joined == label
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("group_rows", [10**6, 3, 0])
+def test_repeated_passages(docs, texts, group_rows):
     window = 12
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     given = [*split.values(), split[max(texts)]]
     runs = Counter(tuple(w[i : i + window]) for w in given for i in range(len(w) - window + 1))
-    rows = repeats.without_repeats(docs, window=window, anchor=4).collect()
+    rows = repeats.without_repeats(docs, window=window, anchor=4, group_rows=group_rows).collect()
     assert len(rows) == len(texts) + 2
     for row in rows:
         own = split.get(row.doc_id, ["no", "id"])

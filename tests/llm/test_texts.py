@@ -161,6 +161,9 @@ def test_chat_from_every_side(spark):
     ]
     turns = spark.createDataFrame([(*r, "clash") for r in rows], "conv_id long, turn long, role string, text string, part string")
     found = {(r.conv_id, r.participant): r for r in chat.perspectives(turns).collect()}
+    strays = turns.union(spark.createDataFrame([(None, 1, "ann", "Stray", ""), (None, 2, "bob", "Other", "")], turns.schema))
+    alone = [r.n_turns for r in chat.perspectives(strays.where("conv_id is null")).collect()]
+    assert alone == [1, 1, 1]  # turns without a conversation don't answer each other
     assert set(found) == {(1, "ann"), (1, "bob"), (None, "unknown")}
     ann = found[1, "ann"]
     assert ann.text == (
