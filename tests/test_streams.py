@@ -12,6 +12,7 @@ from tablewright.sources.topics import RECORD_SCHEMA
 from tablewright.streaming import ingest
 from tablewright.streaming import records as R
 from tablewright.streaming import word_streams as WS
+from tablewright.streaming.dedup import KeyLog
 
 T0 = dt.datetime(2019, 1, 1, 0, 0, 0)
 
@@ -161,3 +162,27 @@ def test_copies_are_recognised_however_late(spark, tmp_path):
     stream = R.record_stream(spark, src, file_glob="batch-*.parquet", max_files_per_trigger=1)
     ingest.start_topic_ingest(stream, table, ck2)
     assert sorted((r.partition, r.offset) for r in ingest.landed(spark, table).collect()) == [(0, 0), (0, 1)]
+
+
+def test_key_log_brings_its_past_together(spark, tmp_path):
+    def files(generation):
+        return [f for _, _, names in os.walk(tmp_path / f"keys/generation={generation}") for f in names if f.endswith(".parquet")]
+
+    log = KeyLog(spark, str(tmp_path / "keys"), block=10, generation_epochs=3)
+
+    def land(epoch, offsets):
+        batch = spark.createDataFrame([rec(0, o, "line", o) for o in offsets], RECORD_SCHEMA).repartition(4)
+        fresh = log.fresh(batch, epoch).persist()
+        found = sorted(r.offset for r in fresh.collect())
+        log.record(fresh, epoch)
+        fresh.unpersist()
+        return found
+
+    assert land(0, [0, 1, 1, 12]) == [0, 1, 12]
+    assert land(1, [1, 2, 13]) == [2, 13]
+    assert land(2, [0, 3, 12, 14]) == [3, 14]
+    assert len(files(0)) == 6  # two offset blocks in each of three epochs, however many tasks
+    for _ in range(2):  # the second time is a replay after a failure
+        assert land(3, [0, 2, 4, 14]) == [4]
+        assert len(files(1)) == 3  # the past of both blocks, and the new key
+    assert land(4, [0, 1, 2, 3, 4, 5, 12, 13, 14]) == [5]
