@@ -86,7 +86,7 @@ def _suffix_rows(texts: list[tuple[int, int, np.ndarray]], window: int, anchor:
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of words covered by repeated runs, for rows with whole anchor groups."""
-    sizes = rows["n"].to_numpy()
+    sizes = rows["runs"].str.len().to_numpy() // KEPT
     data = np.frombuffer(b"".join(rows["runs"]), dtype=np.uint8).reshape(-1, KEPT)
     runs = np.zeros((len(data), 8), dtype=np.uint8)
     runs[:, :KEPT] = data
@@ -156,6 +156,7 @@ def repeated_spans(
     frequent = F.broadcast(stored("frequent", asked.groupBy("anchor").count().where(F.col("count") > most).select("anchor")))
     grouped = (
         asked.join(frequent, "anchor", "left_anti")
+        .drop("n")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(
