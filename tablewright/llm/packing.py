@@ -3,10 +3,13 @@
 Documents longer than a sequence are cut; every other one stays whole.  A task
 fills sequences around the largest piece left: it enumerates the fillings of
 the free room that no other filling dominates, least waste first, and searches
-on by branch and bound.  The best-fit packing is the first incumbent.  A branch
-ends as soon as its waste proves that it can't save a sequence, and the search
-ends when the incumbent reaches the lower bound (or after ``SEARCH_STEPS``
-fillings, with the incumbent).
+on by branch and bound.  One filling dominates another if its pieces can take the
+place of the other's, each of one or several that are no longer together.  The
+best of a best-fit packing and a few plain descents, which any number of pieces
+allows, is the first incumbent.  A branch ends as soon as its waste proves that
+it can't save a sequence, and the search ends when the incumbent reaches the
+lower bound, or with the incumbent when its steps are used up; their number
+grows with the pieces.
 
 Only lengths take part in the packing, so a task works on the number of pieces
 of each length.  Every task leaves at most one sequence with much room; rows are
@@ -35,9 +38,14 @@ from tablewright.workspace import cut_lineage
 SEQUENCE = 2048
 END_ID = 0
 TASK_PIECES = 50_000
-SEARCH_STEPS = 20_000
-#: Fillings tried for a sequence at most.
-WIDTH = 32
+#: Steps (pieces tried) of a search, and those added for every piece of the task: a
+#: descent to a whole packing takes a few per piece.
+SEARCH_STEPS = 1_000_000
+PIECE_STEPS = 20
+#: Steps for one filling of a first descent, which then takes the longest pieces that fit.
+FILLING_STEPS = 50_000
+#: First descents let a pair of pieces waste one in so many tokens of a sequence.
+PAIR_WASTES = (4096, 16, 8, 6, 4)
 #: Words whose ids a worker keeps.
 CACHED_WORDS = 1_000_000
 #: No token spans white space, so these chunks are encoded on their own.
@@ -99,69 +107,193 @@ def _best_fit(counts: np.ndarray, size: int) -> list[list[int]]:
     return packed
 
 
-def _fillings(counts: np.ndarray, room: int) -> list[list[int]]:
-    """Undominated fillings of ``room``, least waste first.
+def _lower_bound(counts: np.ndarray, size: int) -> int:
+    """No packing has fewer sequences (Martello and Toth's bound L2).
 
-    Each begins with another of the longest pieces that fit and goes on with
-    the longest that still fits: a filling with a shorter piece in some place
-    is dominated by one of these.  Of equal waste, only the filling with the
-    fewest, so longest, pieces counts.
+    For every ``least``: pieces over half a sequence never share one, and what they
+    leave free is of use to pieces of at least ``least`` only where one of these fits.
     """
-    there = np.nonzero(counts[: room + 1])[0]
-    found: dict[int, list[int]] = {}
-    for first in there[::-1][:WIDTH].tolist():
-        filling, left, used = [first], room - first, 1
-        while left:
-            below = there[: np.searchsorted(there, min(filling[-1], left), "right")]
-            if len(below) and below[-1] == filling[-1] and counts[filling[-1]] <= used:
-                below = below[:-1]
-            if not len(below):
-                break
-            used = used + 1 if below[-1] == filling[-1] else 1
-            filling.append(int(below[-1]))
-            left -= filling[-1]
-        if left not in found or len(filling) < len(found[left]):
-            found[left] = filling
-        if not left and len(filling) == 1:
-            break  # one piece that fills the room dominates everything
-    return [found[left] for left in sorted(found)] or [[]]
-
-
-def pack_lengths(lengths: np.ndarray, size: int = SEQUENCE, steps: int = SEARCH_STEPS) -> list[list[int]]:
+    lengths = np.arange(size + 1)
+    number, tokens = np.cumsum(counts), np.cumsum(counts * lengths)
+    half = size // 2
+    least = np.arange(half + 1)
+    below = np.maximum(least - 1, 0)  # there are no pieces of length 0
+    open_room = (number[size - least] - number[half]) * size - (tokens[size - least] - tokens[half])
+    more = -((open_room - (tokens[half] - tokens[below])) // size)
+    return int(number[size] - number[half] + max(0, more.max()))
+
+
+class _Search:
+    """Branch and bound over the fillings of one sequence after another.
+
+    Sets of lengths and of sums are integers whose bit ``n`` stands for ``n``.
+    """
+
+    def __init__(self, counts: np.ndarray, size: int, steps: int):
+        self.counts: list[int] = counts.tolist()
+        self.left = sum(self.counts)
+        self.there = sum(1 << n for n, count in enumerate(self.counts) if count)
+        self.size, self.steps = size, steps
+        #: Waste of all sequences together up to which a packing is of use.
+        self.allowed = 0
+
+    def take(self, length: int) -> None:
+        self.left -= 1
+        self.counts[length] -= 1
+        if not self.counts[length]:
+            self.there ^= 1 << length
+
+    def put(self, length: int) -> None:
+        self.left += 1
+        if not self.counts[length]:
+            self.there ^= 1 << length
+        self.counts[length] += 1
+
+    def sums(self) -> dict[int, int]:
+        """By length: the sums that pieces up to this length can have.
+
+        Under 0 stand the sums of all pieces, mirrored: bit ``size - n`` for ``n``.
+        """
+        found, all_sums, within, there = {}, 1, (2 << self.size) - 1, self.there
+        while there:
+            length = (there & -there).bit_length() - 1
+            there &= there - 1
+            copies, count = 1, min(self.counts[length], self.size // length)
+            while count:
+                copies = min(copies, count)
+                all_sums |= all_sums << copies * length & within
+                count -= copies
+                copies *= 2
+            found[length] = all_sums
+        found[0] = int(f"{all_sums:0{self.size + 1}b}"[::-1], 2)
+        self.steps -= len(found)
+        return found
+
+    def dominated(self, filling: list[int], waste: int) -> bool:
+        """Whether a piece left fits in place of some shorter ones, several as long, or none."""
+        one, several = 0, 0  # sums of one piece, and of several
+        for length in filling:
+            several |= (one | several) << length
+            one |= 1 << length
+        longer, spread = (1 | one | several) << 1 if waste else 0, 1
+        while spread < waste:
+            step = min(spread, waste - spread)
+            longer |= longer << step
+            spread += step
+        return bool((several | longer) & self.there)
+
+    def fillings(self, room: int, wasted: int, sums: dict[int, int]) -> Iterator[list[int]]:
+        """All undominated fillings of ``room``, least waste first.
+
+        The pieces of a filling are taken while it is in use.  ``wasted`` is the
+        waste of the sequences before.
+        """
+        top = (self.there & (2 << room) - 1).bit_length() - 1
+        targets = sums[top] & (2 << room) - 1 if top > 0 else 1
+        while targets:
+            target = targets.bit_length() - 1
+            targets ^= 1 << target
+            filling: list[int] = []
+            rest = top = target
+            while wasted + room - target <= self.allowed and self.steps > 0:
+                self.steps -= 1
+                length = 0
+                if rest:
+                    # The longest piece whose remainder is a sum of others, too.
+                    fits = self.there & sums[0] >> self.size - rest & (2 << min(top, rest)) - 1
+                    length = max(0, fits.bit_length() - 1)
+                elif not self.dominated(filling, room - target):
+                    yield filling
+                if length and sums[length] >> rest & 1:
+                    self.take(length)
+                    filling.append(length)
+                    rest -= length
+                    top = length
+                elif filling:
+                    top = filling.pop()
+                    self.put(top)
+                    rest += top
+                    top -= 1
+                else:
+                    break
+            for length in filling:
+                self.put(length)
+            if wasted + room - target > self.allowed or self.steps <= 0:
+                return
+
+
+def _descent(counts: np.ndarray, size: int, pair_waste: int) -> list[list[int]]:
+    """A whole packing by one filling for each sequence, without a way back.
+
+    A single piece that wastes ``pair_waste`` at most goes before fillings of many
+    pieces: these use up the short pieces that later sequences need.
+    """
+    search = _Search(counts, size, 0)
+    search.allowed = size
+    packed: list[list[int]] = []
+    sums, known = search.sums(), search.left
+    while search.left:
+        if search.left < known - known // 16:
+            sums, known = search.sums(), search.left
+        sequence = [search.there.bit_length() - 1]
+        search.take(sequence[0])
+        room = size - sequence[0]
+        longest = (search.there & (2 << room) - 1).bit_length() - 1
+        search.steps = FILLING_STEPS
+        if longest > 0 and room - longest > pair_waste:
+            # The filling's pieces stay taken, as its search isn't resumed.
+            filling = next(search.fillings(room, 0, sums), None)
+            if filling is not None:
+                sequence += filling
+                room -= sum(filling)
+        while (longest := (search.there & (2 << room) - 1).bit_length() - 1) > 0:
+            search.take(longest)
+            sequence.append(longest)
+            room -= longest
+        packed.append(sequence)
+    return packed
+
+
+def pack_lengths(
+    lengths: np.ndarray, size: int = SEQUENCE, steps: int = SEARCH_STEPS, piece_steps: int = PIECE_STEPS
+) -> list[list[int]]:
     """Sequences, as lists of lengths, that hold all pieces; as few as the search finds."""
     counts = np.bincount(lengths, minlength=size + 1)
     total = int(np.asarray(lengths, dtype=np.int64).sum())
     best = _best_fit(counts, size)
-    bound = max(-(-total // size), int(counts[size // 2 + 1 :].sum()))
-    # One level per sequence: its largest piece, its filling, and the fillings still to try.
-    levels: list[tuple[int, list[int], list[list[int]]]] = []
-    waste = 0
-    while len(best) > bound and steps > 0:
-        steps -= 1
-        there = np.nonzero(counts)[0]
-        if not len(there):
-            best = [[largest, *filling] for largest, filling, _ in levels]
-        elif len(levels) + 1 < len(best):
-            largest = int(there[-1])
-            counts[largest] -= 1
-            levels.append((largest, [], _fillings(counts, size - largest)))
-            waste += size - largest
-        while levels:
-            largest, filling, untried = levels.pop()
-            np.add.at(counts, filling, 1)
-            waste += sum(filling)
-            # A packing saves a sequence only if its whole waste stays below this.
-            if untried and waste - sum(untried[0]) <= (len(best) - 1) * size - total:
-                filling = untried.pop(0)
-                np.subtract.at(counts, filling, 1)
-                waste -= sum(filling)
-                levels.append((largest, filling, untried))
-                break
-            counts[largest] += 1
-            waste -= size - largest
+    bound = _lower_bound(counts, size)
+    for share in PAIR_WASTES:
+        if len(best) > bound:
+            best = min(best, _descent(counts, size, size // share), key=len)
+    if len(best) <= bound:
+        return best
+    search = _Search(counts, size, steps + piece_steps * len(lengths))
+    search.allowed = (len(best) - 1) * size - total
+    # One level per sequence: its largest piece, its filling, the fillings still to
+    # try, the waste up to it, and the sums known there with the pieces left then.
+    levels: list[tuple[int, list[int], Iterator[list[int]], int, dict[int, int], int]] = []
+    wasted, sums, known = 0, search.sums(), search.left
+    while True:
+        if search.left:
+            if search.left < known - known // 16:
+                sums, known = search.sums(), search.left
+            largest = search.there.bit_length() - 1
+            search.take(largest)
+            untried = search.fillings(size - largest, wasted, sums)
         else:
-            break
-    return best
+            best = [[largest, *filling] for largest, filling, *_ in levels]
+            if len(best) <= bound:
+                return best
+            # A packing saves a sequence only if its whole waste stays within this.
+            search.allowed = (len(best) - 1) * size - total
+            largest, _, untried, wasted, sums, known = levels.pop()
+        while (filling := next(untried, None)) is None:
+            search.put(largest)
+            if not levels:
+                return best
+            largest, _, untried, wasted, sums, known = levels.pop()
+        levels.append((largest, filling, untried, wasted, sums, known))
+        wasted += size - largest - sum(filling)
 
 
 def cut_pieces(

@@ -87,6 +87,26 @@ def test_packing_needs_no_more_sequences_than_brute_force():
         assert len(packed) == fewest(lengths, 20)
     # Best fit needs three sequences here; bin completion finds two.
     assert len(packing.pack_lengths(np.array([5, 4, 4, 3, 2, 2]), 10)) == 2
+    # The longest piece is best completed by three shorter ones, not by the longest that fits.
+    assert len(packing.pack_lengths(np.array([1024, 901, 840, 614, 307, 205, 205]), 2048)) == 2
+
+
+def test_packing_tries_every_undominated_filling():
+    search = packing._Search(np.bincount([6, 3, 2, 2], minlength=11), 10, 1000)
+    search.allowed = 10
+    assert [list(f) for f in search.fillings(10, 0, search.sums())] == [[6, 2, 2], [6, 3]]
+
+
+def test_packing_of_many_long_pieces_finishes_its_search():
+    # Thirds of a sequence, cut so that best fit pairs them badly.
+    rng = random.Random(3)
+    lengths = []
+    for _ in range(8000):
+        first, second = rng.randint(600, 900), rng.randint(500, 650)
+        lengths += [first, second, 2048 - first - second]
+    packed = packing.pack_lengths(np.array(lengths))
+    assert sorted(sum(packed, [])) == sorted(lengths)
+    assert len(packed) < len(packing._best_fit(np.bincount(lengths, minlength=2049), 2048))
 
 
 def test_languages_of_held_out_rows(spark):
