@@ -1,11 +1,13 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
 Pages of one host are compared in cohorts.  Tags whose occurrence vectors (how
-often they occur in each page) are equal form an equivalence class.  The class
-of tags that occur once in every page is the template's frame; classes that
-occur several times are nested in its slots, as list items are in a menu.  The
-frame shows where the pages differ: the slot that holds the article is marked as
-such, or else is the smallest element of the frame with most of the running text.
+often they occur in each page) are equal form an equivalence class.  The classes
+of tags that occur once in every page, or of containers that do in most, are the
+template's frame, so a few odd pages don't hide it; classes that occur several
+times are nested in its slots, as list items are in a menu.  The frame shows where
+the pages differ: the slot that holds the article is marked as such, or else is
+the smallest container of the frame with most of the running text.  Inside such an
+unmarked slot, a page's own article or main element goes first.
 
 A host of any size is dealt out in cohorts, so no task holds more than one; a
 page alone on its host is a cohort by itself.
@@ -55,6 +57,9 @@ ASIDE_NAMES = re.compile(
 MAIN = frozenset(["article", "main"])
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.IGNORECASE)
 
+#: Elements that lay out a page, and its root; others, as a lone paragraph, may occur once by chance.
+CONTAINERS = frozenset(["", *"html body main article section div table tbody tr td center form".split()])
+
 
 class Node:
     """An element: its mark (tag and names), where it stands, and its own text pieces."""
@@ -159,9 +164,27 @@ def equivalence_classes(pages: list[Node]) -> dict[tuple[int, ...], set[str]]:
     return classes
 
 
+def template_frame(pages: list[Node]) -> set[str]:
+    """Marks that occur once in every page, and those of containers that do in most pages."""
+    frame = set()
+    for vector, marks in equivalence_classes(pages).items():
+        once = vector.count(1)
+        if once == len(pages):
+            frame |= marks
+        elif 2 * once > len(pages):
+            frame |= {m for m in marks if m.split(" ")[0] in CONTAINERS}
+    return frame
+
+
+def marked_main(mark: str) -> bool:
+    """Whether an element's tag or names say that it holds the main text."""
+    name, _, names = mark.partition(" ")
+    return name in MAIN or name not in ("html", "body") and bool(MAIN_NAMES.search(names))
+
+
 def main_slot(pages: list[Node]) -> str | None:
     """The mark of the frame's element that holds the pages' main text."""
-    frame = equivalence_classes(pages).get((1,) * len(pages), set())
+    frame = template_frame(pages)
     sizes: Counter[str] = Counter()
     order: dict[str, int] = {}
     for page in pages:
@@ -173,21 +196,26 @@ def main_slot(pages: list[Node]) -> str | None:
             own = sum(len(c) for c in node.children if isinstance(c, str) and not c.isspace())
             for above in node.lineage() if own else ():
                 sizes[above.mark] += own
-    known = [m for m in order if m.split(" ")[0] in MAIN] or [m for m in order if MAIN_NAMES.search(m.partition(" ")[2])]
+    known = [m for m in order if m.split(" ")[0] in MAIN] or [m for m in order if marked_main(m)]
     if known:
         return max(known, key=lambda m: sizes[m])
     whole = max((sizes[m] for m in order), default=0)
-    return min((m for m in order if 2 * sizes[m] > whole), key=lambda m: (sizes[m], -order[m]), default=None)
+    large = [m for m in order if 2 * sizes[m] > whole and m.split(" ")[0] in CONTAINERS]
+    return min(large, key=lambda m: (sizes[m], -order[m]), default=None)
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
     """Main text of each page of a cohort."""
     roots = [parse(page) for page in pages]
-    slot = main_slot(roots)
+    # Empty pages and plain texts say nothing about the template.
+    slot = main_slot([root for root in roots if any(isinstance(c, Node) for c in root.children)])
     out = []
     for root in roots:
+        found = [n for n in elements(root) if n.mark == slot]
         # Pages built otherwise than the rest have main elements of their own, or are taken whole.
-        found = [n for n in elements(root) if n.mark == slot] or [n for n in elements(root) if n.name in MAIN]
+        if not found or not marked_main(found[0].mark):
+            own = [n for n in elements(root) if n.name in MAIN]
+            found = [n for n in own if not found or any(m in found for m in n.lineage())] or found
         outer = [n for n in found if not any(m is not n and m in found for m in n.lineage())]
         out.append(text_of(outer or [root]))
     return out

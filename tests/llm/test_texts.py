@@ -153,6 +153,20 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert html.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_odd_pages_do_not_hide_the_template():
+    # Made-up pages; the names of their boilerplate say nothing.
+    frame = '<html><body><div class="x1">Boilerplate</div>%s<div class="y">More of it</div></body></html>'
+    marked = [frame % f"<article><p>Text {i}</p></article>" for i in range(6)]
+    unmarked = [frame % f'<div class="z"><h1>Title</h1><p>A long running text, number {i}</p></div>' for i in range(6)]
+    two = frame % "<article>One</article><article>Two</article>"
+    for odd, text in [(None, ""), ("", ""), ("plain", "plain"), (two, "One\nTwo"), ("<p>Moved</p>", "Moved")]:
+        assert html.main_texts([*marked, odd]) == [*(f"Text {i}" for i in range(6)), text]
+        assert html.main_texts([odd, *unmarked])[1:] == [f"Title\nA long running text, number {i}" for i in range(6)]
+    # Articles whose names differ from page to page are no part of the frame.
+    named = [frame % f'<article class="{name}">Text</article>' for name in ("red", "green", "blue")]
+    assert html.main_texts(named) == ["Text"] * 3
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/1", "same"), (2, "http://a/\r\n2", "same"), (3, None, None), (4, "u", ""), (5, "u: v", "é\r\n\r\n" * 9), (None, "n", "same")]
     pages = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, offset int").repartition(2)
