@@ -54,7 +54,11 @@ ASIDE_NAMES = re.compile(
     r"|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell how a page is laid out, such as has-sidebar, not what an element is.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 MAIN = frozenset(["article", "main"])
+#: Elements that hold the main text whatever their names are.
+NEVER_ASIDE = MAIN | {"html", "body"}
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.IGNORECASE)
 
 #: Elements that lay out a page, and its root; others, as a lone paragraph, may occur once by chance.
@@ -71,7 +75,9 @@ class Node:
         self.mark = f"{name} {re.sub(r'[0-9]+', '0', names)}".strip()
         in_main = parent is not None and any(n.name in MAIN for n in parent.lineage())
         # A header inside an article holds the article's own title.
-        self.aside = (name in ASIDE and not (name == "header" and in_main)) or bool(names and ASIDE_NAMES.search(names))
+        self.aside = (name in ASIDE and not (name == "header" and in_main)) or bool(
+            names and name not in NEVER_ASIDE and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))
+        )
         self.children: list[Node | str] = []
 
     def lineage(self) -> Iterator[Node]:
@@ -109,9 +115,29 @@ def parse(html: str | None) -> Node:
             node = child
     if at < len(html):
         node.children.append(html[at:])
+    uncover_main(root)
     return root
 
 
+def uncover_main(root: Node) -> None:
+    """Take elements around the page's only main element for no asides, whatever their names are."""
+    nodes: list[Node] = []
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        # Forms may hold a whole page; the other asides by tag never do.
+        stack.extend(c for c in node.children if isinstance(c, Node) and (c.name not in ASIDE or c.name == "form"))
+    mains = (
+        [n for n in nodes if n.name == "main"]
+        or [n for n in nodes if n.name == "article"]
+        or [n for n in nodes if not n.aside and marked_main(n.mark)]
+    )
+    if len(mains) == 1:
+        for node in mains[0].lineage():
+            node.aside = False
+
+
 def elements(root: Node) -> Iterator[Node]:
     """All elements outside of asides, in page order."""
     stack = [root]

@@ -167,6 +167,21 @@ def test_odd_pages_do_not_hide_the_template():
     assert html.main_texts(named) == ["Text"] * 3
 
 
+def test_elements_around_the_main_text_are_no_asides():
+    # Made-up pages with names that real themes give to their wrappers.
+    rest = '<div class="sidebar">Links</div><div class="comments"><p>Nice!</p></div>'
+    for page in [
+        '<body class="page has-sidebar"><article><p>Text</p></article>%s</body>',
+        '<body class="sidebar"><article class="post no-comments share"><p>Text</p></article>%s</body>',
+        '<body><div class="sidebar-layout"><main><p>Text</p></main>%s</div></body>',
+        '<body><form id="page"><div id="header-widget"><div class="content"><p>Text</p></div></div>%s</form></body>',
+        '<body><div class="with-sidebar"><p>Text</p>%s</div></body>',
+    ]:
+        assert html.main_texts([page % rest] * 3) == ["Text"] * 3
+    cards = '<div class="box"><p>Text</p></div><div class="related"><article>A</article><article>B</article></div>'
+    assert html.main_texts([cards] * 3) == ["Text"] * 3
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/1", "same"), (2, "http://a/\r\n2", "same"), (3, None, None), (4, "u", ""), (5, "u: v", "é\r\n\r\n" * 9), (None, "n", "same")]
     pages = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, offset int").repartition(2)
