@@ -15,17 +15,15 @@ from tablewright.llm import decontamination, exact_dedup, language, packing, sim
 from tablewright.sources.tables import read_table
 from tablewright.workspace import run_dir
 
-#: A language must be at least this likely; texts without letters never are.
-MIN_LANGUAGE_SCORE = 0.5
 #: Fewer than by default, as the workers also hold what earlier stages left in memory.
 CACHED_WORDS = 100_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose text is clearly in one of the labelled languages."""
+    """Drop documents whose text is in no language; mixed and very short texts stay."""
     model = language.train(docs.where(~language.held_out()))
     judged = language.predict(docs.select(F.struct("*").alias("doc")), model, F.col("doc.text"))
-    return judged.where(F.col("prediction.score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    return judged.where(F.col("prediction.lang") != language.UNKNOWN).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablewright.llm import chat, html, language, packing, token_counts, warc
 
 # Made-up texts with blanks, line breaks, unknown characters and special tokens' strings.
@@ -129,6 +130,15 @@ def test_languages_of_held_out_rows(spark):
     assert language.identify(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_texts_without_a_likely_language(spark):
+    # Invented languages; the letter of document 900 is in none of them, so all are equally likely.
+    words = {"xa": "tho ing wer", "xb": "çou eau ré", "xc": "sch ung ß"}
+    rows = [(i, words[lang], lang) for i, lang in enumerate(sorted(words) * 20)]
+    docs = spark.createDataFrame([*rows, (900, "漢", None), (901, "12 ... 3", None), (902, None, None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(60), 900}
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     marked = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a>Home</a></ul></nav>"
