@@ -3,8 +3,8 @@
 A text's features are the TF-IDF weights of its hashed n-grams of one to three
 letters.  Document frequencies are counted over all training rows.  The sparse
 multinomial model is trained with follow-the-regularised-leader under an
-elastic-net penalty, on at most ``SAMPLE`` rows per language, and a fifth of these
-rows sets the temperature that turns its scores into calibrated probabilities.
+elastic-net penalty, on at most ``SAMPLE`` distinct texts per language, and a fifth
+of these sets the temperature that turns its scores into calibrated probabilities.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0, and
 so is every text if there is nothing to learn from.  Training passes over rows
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Labelled rows per language that the model is fitted on.
+#: Distinct labelled texts per language that the model is fitted on.
 SAMPLE = 800
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -164,14 +164,25 @@ def train(
     for bucket, n in found.items():
         idf[bucket] = np.log((1 + total) / (1 + n)) + 1
 
-    per_language = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    # Copies of a text count once; its hash stands for it.
+    key = F.xxhash64("text")
+    keys = labelled.select("lang", key.alias("key")).distinct()
+    per_language = {row["lang"]: row["count"] for row in keys.groupBy("lang").count().collect()}
     languages = sorted(per_language)
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     if not languages:
         return model
-    # Rows are drawn by a hash of the text, at a rate that gives each language its share.
-    rate = F.create_map(*(F.lit(x) for lang, n in per_language.items() for x in (lang, min(1.0, sample / n))))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate[F.col("lang")] * 1_000_003)
+
+    def up_to(last: dict[str, int]) -> Column:
+        return F.create_map(*(F.lit(x).cast(t) for pair in last.items() for x, t in zip(pair, ("string", "long"), strict=True)))[F.col("lang")]
+
+    # The texts with the lowest hashes are drawn; a share that surely holds them is looked through.
+    share = {lang: min((1 << 63) - 1, int((2 * sample + 50) / n * 2**64) - (1 << 63)) for lang, n in per_language.items()}
+    lowest: dict[str, list[int]] = {lang: [] for lang in languages}
+    for row in keys.where(F.col("key") <= up_to(share)).collect():
+        lowest[row["lang"]].append(row["key"])
+    last = {lang: sorted(found)[:sample][-1] for lang, found in lowest.items()}
+    drawn = labelled.where(key <= up_to(last)).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

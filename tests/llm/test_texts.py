@@ -130,6 +130,16 @@ def test_languages_of_held_out_rows(spark):
     assert language.identify(docs.limit(0)).count() == 0
 
 
+def test_languages_are_learnt_from_distinct_texts(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(language, "_fit", lambda model, rows, epochs: learnt.extend(rows))
+    monkeypatch.setattr(language, "_calibrate", lambda model, rows: learnt.extend(rows))
+    # Invented texts: one language has mostly copies, one has few texts.
+    texts = [("same text", "xa")] * 900 + [("a" * n, "xa") for n in range(1, 41)] + [("b" * n, "xb") for n in range(1, 6)]
+    language.train(spark.createDataFrame(texts, "text string, lang string").repartition(3), sample=20)
+    assert [sum(row[0] == lang for row in learnt) for lang in (0, 1)] == [20, 5]
+
+
 def test_pipeline_keeps_texts_without_a_likely_language(spark):
     # Invented languages; the letter of document 900 is in none of them, so all are equally likely.
     words = {"xa": "tho ing wer", "xb": "çou eau ré", "xc": "sch ung ß"}
