@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import chat, decontamination, exact_dedup, html, language, packing, repeats, simhash, token_counts, warc
+from tablewright.llm import chat, decontamination, exact_dedup, html, language, packing, phrases, repeats, simhash, token_counts, urls, warc
 from tablewright.sources.tables import read_table
 from tablewright.workspace import run_dir
 
+#: Parts of the web that are wanted or not, whatever their pages are like.
+URL_RULES = [
+    urls.UrlRule("org", "/", allow=True),
+    urls.UrlRule("example.org", "/es/", allow=False),
+    urls.UrlRule("example.org", "/en/1", allow=False),
+    urls.UrlRule("com", "/fr/", allow=True),
+    urls.UrlRule("com", "/de/", allow=False),
+]
+
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test items contained in documents, one row per document and item."""
@@ -75,6 +84,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word combinations that are most typical of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its host's reputation."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
 # Reference SQL (DuckDB dialect).
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
