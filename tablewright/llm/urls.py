@@ -114,19 +114,21 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     domains = cut_lineage(hosts.groupBy("domain", "suffix").agg(*sums))
     suffixes = domains.groupBy("suffix").agg(*sums)
     blocked, n = suffixes.agg(*sums).first()
-    overall = F.lit(((blocked or 0) + 0.5) / ((n or 0) + 1))
-
-    def shrunk(groups: DataFrame, parent: Column, name: str) -> DataFrame:
-        worth = _strength(groups, parent)
-        mean = (F.col("blocked") + worth * parent) / (F.col("n") + worth)
-        return groups.withColumn(name, mean).withColumn("weight", F.col("n") + worth)
-
-    of_suffix = shrunk(suffixes, overall, "suffix_share").select("suffix", "suffix_share")
-    of_domain = shrunk(domains.join(of_suffix, "suffix"), F.col("suffix_share"), "domain_share").select("domain", "suffix", "domain_share")
-    found = shrunk(hosts.join(of_domain, ["domain", "suffix"]), F.col("domain_share"), "blocked_share")
-    share = F.col("blocked_share")
-    bound = share - DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("weight") + 1))
-    return found.select("host", "blocked_share", F.greatest(bound, F.lit(0.0)).alias("blocked_bound"))
+    overall, total = F.lit(((blocked or 0) + 0.5) / ((n or 0) + 1)), F.lit((n or 0) + 1.0)
+
+    def shrunk(groups: DataFrame, level: str, parent: Column, parent_weight: Column) -> DataFrame:
+        # A parent is never worth more outcomes than its own share rests on.
+        worth = F.least(F.lit(_strength(groups, parent)), parent_weight)
+        weight = F.col("n") + worth
+        share = (F.col("blocked") + worth * parent) / weight
+        return groups.withColumns({f"{level}_share": share, f"{level}_weight": weight}).drop("blocked", "n")
+
+    of_suffix = shrunk(suffixes, "suffix", overall, total)
+    of_domain = shrunk(domains.join(of_suffix, "suffix"), "domain", F.col("suffix_share"), F.col("suffix_weight"))
+    found = shrunk(hosts.join(of_domain, ["domain", "suffix"]), "host", F.col("domain_share"), F.col("domain_weight"))
+    share = F.col("host_share")
+    bound = share - DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("host_weight") + 1))
+    return found.select("host", share.alias("blocked_share"), F.greatest(bound, F.lit(0.0)).alias("blocked_bound"))
 
 
 def judge_urls(
