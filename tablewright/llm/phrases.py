@@ -5,11 +5,11 @@ text, padded with nulls.  Only these longest windows are counted; ``ROLLUP`` ove
 their columns then gives the counts of all shorter phrases, of single words and of
 all words of a language.
 
-Most windows are unique and would cross the network for nothing.  A phrase is only
-as frequent as its rarest pair of neighbours, so pairs are counted first, by hash,
-and a window ends where a pair is too rare.  Equal hashes of different pairs merely
-leave a window longer.  The frequent pairs are sent to all tasks if there are at
-most ``MAX_PAIRS``; beyond that the whole windows are counted, with the same result.
+Most windows are unique and would cross the network for nothing.  A phrase is at most
+as frequent as each run of words inside it, so runs of two words, then of three, are
+counted first, by hash alone, and windows end where a run is too rare.  The frequent
+runs are marked in a bit array of fixed size, which all tasks get.  Where hashes or
+bits collide a window merely stays longer, so results never depend on the array.
 
 Defined cases: a null text has no words, a null language is ``und``.  Repeated rows
 count as often as they occur.  Texts are taken whole, whatever their length; an
@@ -18,8 +18,6 @@ empty table gives an empty result.  Further columns may have any name.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -33,8 +31,9 @@ MIN_COUNT = 30
 #: A longer phrase absorbs those inside it that occur little more often: per cent of their count.
 ABSORBED_PERCENT = 80
 TOP = 2000
-#: Frequent pairs sent to every task at most, 16 bytes each and as much again for the index.
-MAX_PAIRS = 4_000_000
+#: Bits of the array that marks frequent runs (4 MB).  It works best with 8 or more for each
+#: frequent run, but the driver holds several copies.
+MARKS = 1 << 25
 SCALE = 2_000_000
 UNKNOWN = "und"
 
@@ -55,18 +54,28 @@ def _names(most: int) -> list[str]:
     return [f"w{i + 1}" for i in range(most)]
 
 
-def _end_at_rare_pairs(windows: DataFrame, most: int, min_count: int, max_pairs: int) -> DataFrame:
+def _marked(runs: DataFrame, marks: int) -> DataFrame:
+    """One row with an array of longs whose bits are set for the hashes in ``run``."""
+    bit = F.pmod("run", F.lit(marks))
+    spread = runs.select(F.shiftright(bit, 6).alias("id"), F.expr(f"shiftleft(1L, CAST(pmod(run, {marks}) & 63 AS INT))").alias("bits"))
+    words = spread.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    every = runs.sparkSession.range(max(1, marks // 64)).join(words, "id", "left")
+    found = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
+    return every.agg(F.transform(found, lambda x: x["bits"]).alias("bits"))
+
+
+def _end_at_rare_runs(windows: DataFrame, most: int, width: int, min_count: int, marks: int) -> DataFrame:
+    """Windows up to the first run of ``width`` words that occurs less than ``min_count`` times."""
     names = _names(most)
-    pairs = windows.where("w2 is not null").groupBy(F.xxhash64("lang", "w1", "w2").alias("pair")).count()
-    frequent = cut_lineage(pairs.where(F.col("count") >= min_count).select("pair"))
-    if frequent.count() > max_pairs:
-        return windows
-    for i in range(most - 1):
-        known = F.broadcast(frequent.select(F.col("pair").alias(f"pair{i}")))
-        windows = windows.join(known, F.xxhash64("lang", names[i], names[i + 1]) == F.col(f"pair{i}"), "left")
-    linked = [F.col(f"pair{i}").isNotNull() for i in range(most - 1)]
-    ends = [F.when(reduce(and_, linked[:i]), F.col(names[i])).alias(names[i]) for i in range(1, most)]
-    return windows.select("lang", "w1", *ends)
+    runs = windows.where(F.col(names[width - 1]).isNotNull()).groupBy(F.xxhash64("lang", *names[:width]).alias("run")).count()
+    marked = cut_lineage(_marked(runs.where(F.col("count") >= min_count), marks))
+    ends, linked = [], F.lit(True)
+    for i in range(width - 1, most):
+        bit = F.pmod(F.xxhash64("lang", *names[i - width + 1 : i + 1]), F.lit(marks))
+        word = F.get(marked.scalar(), F.shiftright(bit, 6).cast("int"))
+        linked = linked & (F.call_function("getbit", word, bit.bitwiseAND(63).cast("int")) == 1)
+        ends.append(F.when(linked, F.col(names[i])).alias(names[i]))
+    return windows.select("lang", *names[: width - 1], *ends)
 
 
 def phrase_counts(
@@ -75,14 +84,16 @@ def phrase_counts(
     text_col: str = "text",
     most_words: int = MOST_WORDS,
     min_count: int = MIN_COUNT,
-    max_pairs: int = MAX_PAIRS,
+    marks: int = MARKS,
 ) -> DataFrame:
     """``lang, size, phrase, f``: phrases of up to ``most_words`` words that occur ``min_count`` times.
 
     The row of size 0 holds the number of words of the language.
     """
     names = _names(most_words)
-    windows = _end_at_rare_pairs(_windows(docs, lang_col, text_col, most_words), most_words, min_count, max_pairs)
+    windows = _windows(docs, lang_col, text_col, most_words)
+    for width in range(2, min(most_words, 4)):
+        windows = _end_at_rare_runs(windows, most_words, width, min_count, marks)
     longest = windows.groupBy("lang", *names).agg(F.count(F.lit(1)).alias("f"))
     sums = longest.rollup("lang", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("summed"))
     size = F.lit(most_words) - F.bit_count("summed")
@@ -100,7 +111,7 @@ def collocations(
     min_count: int = MIN_COUNT,
     absorbed_percent: int = ABSORBED_PERCENT,
     top: int = TOP,
-    max_pairs: int = MAX_PAIRS,
+    marks: int = MARKS,
 ) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
 
@@ -112,7 +123,7 @@ def collocations(
     Returns ``lang, rank, phrase, a, l, r, n, score``; ``n`` is the number of words
     of the language.
     """
-    counts = cut_lineage(phrase_counts(docs, lang_col, text_col, most_words, min_count, max_pairs))
+    counts = cut_lineage(phrase_counts(docs, lang_col, text_col, most_words, min_count, marks))
     phrases = counts.where("size >= 2").withColumnRenamed("f", "a")
 
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(

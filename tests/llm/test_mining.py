@@ -50,10 +50,10 @@ def brute_collocations(texts, most: int, least: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("max_pairs", [1000, 0])
-def test_collocations(spark, texts, max_pairs):
+@pytest.mark.parametrize("marks", [1 << 16, 64])
+def test_collocations(spark, texts, marks):
     docs = spark.createDataFrame([(*t, "clash", 1) for t in texts], TEXTS_SCHEMA).repartition(3)
-    found = phrases.collocations(docs, min_count=5, top=20, max_pairs=max_pairs)
+    found = phrases.collocations(docs, min_count=5, top=20, marks=marks)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, found.collect())) == brute_collocations(texts, 4, 5, 20)
     assert phrases.collocations(docs.limit(0)).count() == 0
