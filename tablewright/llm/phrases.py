@@ -34,6 +34,7 @@ TOP = 2000
 #: Bits of the array that marks frequent runs (4 MB).  It works best with 8 or more for each
 #: frequent run, but the driver holds several copies.
 MARKS = 1 << 25
+SALTS = 16
 SCALE = 2_000_000
 UNKNOWN = "und"
 
@@ -156,8 +157,11 @@ def collocations(
     absorbed = F.expr(f"100 * {exact.format('longer')} >= {absorbed_percent} * {exact.format('a')}")
     alone = weakest.join(around, ["lang", "phrase"], "left").where(~F.coalesce(absorbed, F.lit(False)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    # First per salt, so that no task sorts all phrases of a language.
+    salted = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SALTS))).orderBy(*order)
+    best = alone.withColumn("rank", F.row_number().over(salted)).where(F.col("rank") <= top)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
