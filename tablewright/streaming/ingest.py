@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.topics import decoded
 from tablewright.streaming import records as R
-from tablewright.streaming.dedup import KeyLog
+from tablewright.streaming.dedup import OffsetLog
 
 LANDED_SCHEMA = (
     "topic string, partition int, offset long, key string, value string, timestamp timestamp_ntz, epoch long"
@@ -20,17 +20,17 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger:
 
     Every micro-batch lands only the records whose key is not yet in the key
     log (``keys_path``, by default beside the table), in its own ``epoch=N``
-    folder, and then logs their keys.  A replayed micro-batch finds the same
+    folder, and then logs their done.  A replayed micro-batch finds the same
     records fresh and replaces its own folder, so nothing is lost or doubled;
     a copy redelivered at any later time is recognised by the key log.
     """
-    keys = KeyLog(stream.sparkSession, keys_path or f"{table.rstrip('/')}-keys")
+    done = OffsetLog(stream.sparkSession, keys_path or f"{table.rstrip('/')}-keys")
 
     def land(batch: DataFrame, epoch: int) -> None:
-        fresh = keys.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = done.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
-            keys.record(fresh, epoch)
+            done.record(fresh, epoch)
         finally:
             fresh.unpersist()
 

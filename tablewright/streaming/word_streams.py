@@ -1,13 +1,13 @@
 """Word counts over streams of text lines.
 
 * Per-interval counts: lines are grouped into intervals of their record time
-  (1 or 2 seconds); each micro-batch writes the counts of the lines it read
-  and the readers add the partials of an interval, so late lines and
-  intervals split across micro-batches still give exact counts, and nothing
-  carries over between intervals.
-* Running counts: each micro-batch adds its counts to a named hash.
+  (1 or 2 seconds).  Totals are kept in one block per hour, so a micro-batch reads and
+  rewrites only the hours of its own lines; late lines and intervals split across
+  micro-batches still give exact counts, and nothing carries over between intervals.
+* Running counts: each micro-batch adds its counts to a named hash, of which it
+  rewrites only the blocks that hold its words.
 
-Both drop redelivered copies against a key log, so no record is lost or counted
+Both drop redelivered copies against an offset log, so no record is lost or counted
 twice, in whatever order and however late records arrive.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -25,12 +25,14 @@ from pyspark.sql.window import Window
 from tablewright.functions.text import space_tokens, word_tokens
 from tablewright.sources.topics import as_text
 from tablewright.streaming import records as R
-from tablewright.streaming.dedup import KeyLog
+from tablewright.streaming.dedup import OffsetLog
+from tablewright.streaming.state import BlockTable, RunningTotals, hash_block
 
-PARTIAL_COUNTS = "batch_start timestamp_ntz, word string, count long"
+#: Blocks of a word hash.
+HASH_BLOCKS = 16
+INTERVAL_WORDS = "batch_start timestamp_ntz, word string"
 TOP_WORDS = "batch_start timestamp_ntz, rank int, word string, count long"
 PARTIAL_RANGES = "batch_start timestamp_ntz, topic string, partition int, from_offset long, until_offset long"
-HASH_UPDATES = "hash string, field string, count long"
 
 
 def interval_word_partials(batch: DataFrame, seconds: int) -> DataFrame:
@@ -47,6 +49,16 @@ def interval_word_partials(batch: DataFrame, seconds: int) -> DataFrame:
     return words.groupBy("batch_start", "word").agg(F.count("word").alias("count"))
 
 
+def hour_block(start: str) -> Column:
+    """The number of the hour that holds an interval's start."""
+    days = F.date_diff(F.to_date(start), F.lit("1970-01-01").cast("date"))
+    return (days * 24 + F.hour(start)).cast("long").alias("block")
+
+
+def _interval_totals(spark: SparkSession, sink: str) -> RunningTotals:
+    return RunningTotals(spark, sink, INTERVAL_WORDS, "count long")
+
+
 def interval_offset_partials(batch: DataFrame, seconds: int) -> DataFrame:
     """Least and next offset per (interval, topic, partition) of one micro-batch."""
     return batch.groupBy(
@@ -65,16 +77,16 @@ def _write_fresh(stream: DataFrame, sink: str, keys_path: str | None, write: Cal
     """A stream writer that hands each micro-batch's new records to ``write``.
 
     Copies of a record count once however late they come: only records absent
-    from the key log (``keys_path``, by default beside the sink) are handed on,
-    and their keys are logged after the write.
+    from the offset log (``keys_path``, by default beside the sink) are handed on,
+    and their offsets are logged after the write.
     """
-    keys = KeyLog(stream.sparkSession, keys_path or f"{sink.rstrip('/')}-keys")
+    done = OffsetLog(stream.sparkSession, keys_path or f"{sink.rstrip('/')}-keys")
 
     def each(batch: DataFrame, epoch: int) -> None:
-        fresh = keys.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = done.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write(fresh, epoch)
-            keys.record(fresh, epoch)
+            done.record(fresh, epoch)
         finally:
             fresh.unpersist()
 
@@ -88,17 +100,19 @@ def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, se
     """Count the words of each interval of a line-record stream into ``sink``.
 
     With ``top_sink``, every micro-batch also stores the ``k`` most frequent
-    words, as they then stand, of the intervals that its lines belong to.
+    words, as they then stand, of the hours that its lines belong to.
     """
     spark = stream.sparkSession
+    totals = _interval_totals(spark, sink)
+    top = BlockTable(spark, top_sink, TOP_WORDS).create() if top_sink else None
 
     def write(fresh: DataFrame, epoch: int) -> None:
-        interval_word_partials(fresh, seconds).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
-        if top_sink:
-            touched = spark.read.parquet(f"{sink}/epoch={epoch}").select("batch_start").distinct()
-            until_now = R.read_epochs(spark, sink, PARTIAL_COUNTS).where(F.col("epoch") <= epoch)
-            top = top_words(merged_counts(until_now.join(touched, "batch_start", "left_semi")), k)
-            top.write.mode("overwrite").parquet(f"{top_sink}/epoch={epoch}")
+        counts = interval_word_partials(fresh, seconds)
+        hours = totals.add(counts.select("*", hour_block("batch_start")), epoch)
+        if top:
+            # Every hour with lines has a row, if only one without words.
+            best = top_words(totals.read(hours), k)
+            top.replace(best.select("*", hour_block("batch_start")), hours, top.heads(epoch), epoch)
 
     writer = _write_fresh(stream, sink, keys_path, write)
     query = R.run(writer, checkpoint, trigger, spark, state_partitions)
@@ -116,20 +130,15 @@ def start_interval_offset_ranges(stream: DataFrame, sink: str, checkpoint: str,
     return StreamRun(sink, checkpoint, query)
 
 
-def merged_counts(parts: DataFrame) -> DataFrame:
-    words = parts.where(F.col("word").isNotNull())
-    return words.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
-
-
 def interval_word_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """``batch_start, word, count`` merged over every micro-batch written."""
-    return merged_counts(R.read_epochs(spark, sink, PARTIAL_COUNTS))
+    """``batch_start, word, count`` of all lines so far."""
+    return _interval_totals(spark, sink).read().where(F.col("word").isNotNull()).select("batch_start", "word", "count")
 
 
 def interval_vocab_sizes(spark: SparkSession, sink: str) -> DataFrame:
     """Distinct words of each interval with lines; 0 when they give no token."""
-    parts = R.read_epochs(spark, sink, PARTIAL_COUNTS)
-    return parts.groupBy("batch_start").agg(F.count_distinct("word").cast("long").alias("distinct_words"))
+    counts = _interval_totals(spark, sink).read()
+    return counts.groupBy("batch_start").agg(F.count("word").cast("long").alias("distinct_words"))
 
 
 def top_words(counts: DataFrame, k: int) -> DataFrame:
@@ -144,10 +153,9 @@ def top_words(counts: DataFrame, k: int) -> DataFrame:
 
 
 def interval_top_words(spark: SparkSession, top_sink: str) -> DataFrame:
-    """The stored top words of each interval, from the last micro-batch with lines of it."""
-    stored = R.read_epochs(spark, top_sink, TOP_WORDS)
-    newest = stored.groupBy("batch_start").agg(F.max("epoch").alias("epoch"))
-    return stored.join(newest, ["batch_start", "epoch"]).select("batch_start", "rank", "word", "count")
+    """The stored top words of each interval."""
+    stored = BlockTable(spark, top_sink, TOP_WORDS).rows()
+    return stored.where(F.col("word").isNotNull()).select("batch_start", "rank", "word", "count")
 
 
 def interval_offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
@@ -160,24 +168,23 @@ def interval_offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
 def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_name: str,
                             trigger: dict | None = None, state_partitions: int | None = None,
                             keys_path: str | None = None) -> StreamRun:
-    """Keep running totals of lower-cased word tokens in a named hash.
-
-    Every micro-batch stores its own counts under its epoch; the hash holds
-    their sums, so a replayed micro-batch replaces what it stored before.
-    """
+    """Keep running totals of lower-cased word tokens in a named hash."""
+    totals = _hash_totals(stream.sparkSession, sink)
 
     def write(fresh: DataFrame, epoch: int) -> None:
         tokens = fresh.select(F.explode(word_tokens(as_text(F.col("value")))).alias("field"))
         counts = tokens.groupBy("field").agg(F.count(F.lit(1)).alias("count"))
-        counts.select(F.lit(hash_name).alias("hash"), "field", "count").write.mode("overwrite").parquet(
-            f"{sink}/epoch={epoch}")
+        totals.add(counts.select(F.lit(hash_name).alias("hash"), "*", hash_block(HASH_BLOCKS, "field")), epoch)
 
     writer = _write_fresh(stream, sink, keys_path, write)
     query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
     return StreamRun(sink, checkpoint, query)
 
 
+def _hash_totals(spark: SparkSession, sink: str) -> RunningTotals:
+    return RunningTotals(spark, sink, "hash string, field string", "count long")
+
+
 def word_hash(spark: SparkSession, sink: str) -> DataFrame:
     """The hash: the total of each field, as decimal text."""
-    totals = R.read_epochs(spark, sink, HASH_UPDATES).groupBy("hash", "field").agg(F.sum("count").alias("count"))
-    return totals.select("hash", "field", F.col("count").cast("string").alias("value"))
+    return _hash_totals(spark, sink).read().select("hash", "field", F.col("count").cast("string").alias("value"))

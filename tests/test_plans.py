@@ -39,8 +39,8 @@ def test_family_filter_reaches_the_scan(spark, sf_small):
 
 def test_top_words_limit_before_shuffle(spark):
     # The ranking that every micro-batch of the top-words stream stores.
-    partials = spark.createDataFrame([], word_streams.PARTIAL_COUNTS)
-    text = plan(word_streams.top_words(word_streams.merged_counts(partials.repartition(4)), 10))
+    counts = spark.createDataFrame([], f"{word_streams.INTERVAL_WORDS}, count long")
+    text = plan(word_streams.top_words(counts.repartition(4), 10))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 

@@ -12,7 +12,8 @@ from tablewright.sources.topics import RECORD_SCHEMA
 from tablewright.streaming import ingest
 from tablewright.streaming import records as R
 from tablewright.streaming import word_streams as WS
-from tablewright.streaming.dedup import KeyLog
+from tablewright.streaming.dedup import OffsetLog
+from tablewright.streaming.state import RunningTotals, hash_block
 
 T0 = dt.datetime(2019, 1, 1, 0, 0, 0)
 
@@ -65,8 +66,6 @@ def test_interval_counts_survive_restart(spark, tmp_path):
     }
     vocab = {r.batch_start: r.distinct_words for r in WS.interval_vocab_sizes(spark, sink).collect()}
     assert vocab == {s0: 4, s1: 1, s2: 0, s3: 2, s5: 1}
-    epochs = {r.epoch for r in R.read_epochs(spark, sink, WS.PARTIAL_COUNTS).select("epoch").collect()}
-    assert len(epochs) == 3
 
 
 def test_top_words_and_offset_ranges(spark, tmp_path):
@@ -164,25 +163,57 @@ def test_copies_are_recognised_however_late(spark, tmp_path):
     assert sorted((r.partition, r.offset) for r in ingest.landed(spark, table).collect()) == [(0, 0), (0, 1)]
 
 
-def test_key_log_brings_its_past_together(spark, tmp_path):
-    def files(generation):
-        return [f for _, _, names in os.walk(tmp_path / f"keys/generation={generation}") for f in names if f.endswith(".parquet")]
+def parquet_files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
-    log = KeyLog(spark, str(tmp_path / "keys"), block=10, generation_epochs=3)
+
+def test_offset_log_keeps_ranges(spark, tmp_path):
+    log = OffsetLog(spark, str(tmp_path / "log"), offset_block=10)
 
     def land(epoch, offsets):
-        batch = spark.createDataFrame([rec(0, o, "line", o) for o in offsets], RECORD_SCHEMA).repartition(4)
+        batch = spark.createDataFrame([rec(p, o, "line", o) for p, o in offsets], RECORD_SCHEMA).repartition(4)
         fresh = log.fresh(batch, epoch).persist()
-        found = sorted(r.offset for r in fresh.collect())
+        found = sorted((r.partition, r.offset) for r in fresh.collect())
         log.record(fresh, epoch)
         fresh.unpersist()
-        return found
+        return found, sorted((r.partition, r.from_offset, r.until_offset) for r in log.table.rows().collect())
 
-    assert land(0, [0, 1, 1, 12]) == [0, 1, 12]
-    assert land(1, [1, 2, 13]) == [2, 13]
-    assert land(2, [0, 3, 12, 14]) == [3, 14]
-    assert len(files(0)) == 6  # two offset blocks in each of three epochs, however many tasks
+    assert land(0, [(0, 0), (0, 1), (0, 1), (0, 12), (3, 5)]) == ([(0, 0), (0, 1), (0, 12), (3, 5)], [(0, 0, 2), (0, 12, 13), (3, 5, 6)])
+    assert land(1, [(0, 1), (0, 2), (0, 13)]) == ([(0, 2), (0, 13)], [(0, 0, 3), (0, 12, 14), (3, 5, 6)])
+    gap = [(0, o) for o in range(15)]
     for _ in range(2):  # the second time is a replay after a failure
-        assert land(3, [0, 2, 4, 14]) == [4]
-        assert len(files(1)) == 3  # the past of both blocks, and the new key
-    assert land(4, [0, 1, 2, 3, 4, 5, 12, 13, 14]) == [5]
+        assert land(2, gap) == ([(0, o) for o in [*range(3, 12), 14]], [(0, 0, 15), (3, 5, 6)])
+    assert land(3, [(0, 0), (3, 5), (3, 4)]) == ([(3, 4)], [(0, 0, 15), (3, 4, 6)])
+    assert land(4, [])[0] == []
+
+
+def test_a_million_offsets_are_one_range(spark, tmp_path):
+    log = OffsetLog(spark, str(tmp_path / "log"))
+    topic = F.lit("lines").alias("topic")
+    records = spark.range(1_000_000).select(topic, F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    log.record(records, 0)
+    assert [tuple(r)[1:4] for r in log.table.rows().collect()] == [(0, 0, 1_000_000)]
+    late = records.where("offset % 250000 = 7").union(spark.createDataFrame([("lines", 0, 1_000_000)], records.schema))
+    assert [r.offset for r in log.fresh(late, 1).collect()] == [1_000_000]
+
+
+def test_totals_rewrite_only_the_blocks_touched(spark, tmp_path):
+    totals = RunningTotals(spark, str(tmp_path / "totals"), "word string", "count long")
+
+    def add(epoch, counts):
+        rows = spark.createDataFrame(counts, "word string, count long")
+        return totals.add(rows.select("*", hash_block(8, "word")), epoch)
+
+    letters = "abcdefghijkl"
+    add(0, [(c, 1) for c in letters] + [("a", 4), (None, 2)])
+    before = parquet_files(tmp_path / "totals/rows")
+    for _ in range(3):  # replays change nothing
+        touched = add(1, [("a", 10)])
+        assert len(touched) == 1 and before <= parquet_files(tmp_path / "totals/rows")
+        assert {r.word: r["count"] for r in totals.read().collect()} == {**dict.fromkeys(letters, 1), "a": 15, None: 2}
+    for epoch in range(2, 6):
+        add(epoch, [("a", 1)])
+    assert {r.word: r["count"] for r in totals.read(touched).collect()}["a"] == 19
+    assert len(parquet_files(tmp_path / "totals/rows")) <= len(before) + 1  # however many epochs
+    read = totals.read(touched)._jdf.queryExecution().executedPlan().toString()
+    assert "Location: InMemoryFileIndex(1 paths)" in read
