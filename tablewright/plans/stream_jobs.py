@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import workspace
-from tablewright.streaming import ingest
+from tablewright.sources.tables import read_table
+from tablewright.streaming import actions, deliveries, ingest
 from tablewright.streaming import records as R
 from tablewright.streaming import word_streams as WS
 
@@ -71,6 +72,22 @@ def topic_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_actions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures per action, from the behaviour log read as a stream."""
+    out = workspace.run_dir(spark, "daily_actions")
+    reader = spark.readStream.schema(read_table(spark, tables_dir, "user_actions").schema)
+    log = reader.option("pathGlobFilter", "user_actions.parquet").option("maxFilesPerTrigger", R.BATCH_FILES).parquet(tables_dir)
+    actions.start_daily_actions(log, f"{out}/sink", f"{out}/checkpoint", state_partitions=_parts(spark))
+    return actions.daily_actions(spark, f"{out}/sink")
+
+
+def count_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each source's delivery, from the text files in a watched folder."""
+    out = workspace.run_dir(spark, "deliveries")
+    deliveries.start_delivery_counts(spark, folder, f"{out}/sink", f"{out}/checkpoint", state_partitions=_parts(spark))
+    return deliveries.delivery_word_counts(spark, f"{out}/sink")
+
+
 # Reference SQL (DuckDB dialect) for the final results, for valid UTF-8 lines.
 _UNIQUE_LINES_SQL = """
 WITH recs AS (
@@ -128,3 +145,11 @@ TOPIC_INGEST_SQL = """
 SELECT DISTINCT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
 FROM line_records
 """
+
+DAILY_ACTIONS_SQL = """
+SELECT CAST(action_time AS DATE) AS day, lower(action) AS action, count(*) AS actions,
+       count(DISTINCT nullif(trim(user_id, ' '), '')) AS users,
+       CAST(sum(coalesce(amount, 0)) AS BIGINT) AS amount,
+       count(*) FILTER (CAST(ingest_time AS DATE) > CAST(action_time AS DATE)) AS late_actions
+FROM (SELECT DISTINCT ON (action_id) * FROM user_actions) GROUP BY ALL
+"""

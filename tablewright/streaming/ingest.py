@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.topics import decoded
 from tablewright.streaming import records as R
-from tablewright.streaming.dedup import OffsetLog
+from tablewright.streaming.dedup import fresh_writer
 
 LANDED_SCHEMA = (
     "topic string, partition int, offset long, key string, value string, timestamp timestamp_ntz, epoch long"
@@ -24,17 +23,11 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger:
     records fresh and replaces its own folder, so nothing is lost or doubled;
     a copy redelivered at any later time is recognised by the key log.
     """
-    done = OffsetLog(stream.sparkSession, keys_path or f"{table.rstrip('/')}-keys")
 
-    def land(batch: DataFrame, epoch: int) -> None:
-        fresh = done.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
-            done.record(fresh, epoch)
-        finally:
-            fresh.unpersist()
+    def land(fresh: DataFrame, epoch: int) -> None:
+        decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
 
-    writer = stream.writeStream.foreachBatch(land)
+    writer = fresh_writer(stream, keys_path or f"{table.rstrip('/')}-keys", land)
     return R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
 
 

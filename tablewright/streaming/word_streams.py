@@ -13,10 +13,8 @@ twice, in whatever order and however late records arrive.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ from pyspark.sql.window import Window
 from tablewright.functions.text import space_tokens, word_tokens
 from tablewright.sources.topics import as_text
 from tablewright.streaming import records as R
-from tablewright.streaming.dedup import OffsetLog
+from tablewright.streaming.dedup import fresh_writer
 from tablewright.streaming.state import BlockTable, RunningTotals, hash_block
 
 #: Blocks of a word hash.
@@ -73,26 +71,6 @@ class StreamRun:
     query: StreamingQuery
 
 
-def _write_fresh(stream: DataFrame, sink: str, keys_path: str | None, write: Callable[[DataFrame, int], None]):
-    """A stream writer that hands each micro-batch's new records to ``write``.
-
-    Copies of a record count once however late they come: only records absent
-    from the offset log (``keys_path``, by default beside the sink) are handed on,
-    and their offsets are logged after the write.
-    """
-    done = OffsetLog(stream.sparkSession, keys_path or f"{sink.rstrip('/')}-keys")
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        fresh = done.fresh(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write(fresh, epoch)
-            done.record(fresh, epoch)
-        finally:
-            fresh.unpersist()
-
-    return stream.writeStream.foreachBatch(each)
-
-
 def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, seconds: int = 1,
                                trigger: dict | None = None, state_partitions: int | None = None,
                                keys_path: str | None = None, top_sink: str | None = None,
@@ -114,7 +92,7 @@ def start_interval_word_counts(stream: DataFrame, sink: str, checkpoint: str, se
             best = top_words(totals.read(hours), k)
             top.replace(best.select("*", hour_block("batch_start")), hours, top.heads(epoch), epoch)
 
-    writer = _write_fresh(stream, sink, keys_path, write)
+    writer = fresh_writer(stream, keys_path or f"{sink}-keys", write)
     query = R.run(writer, checkpoint, trigger, spark, state_partitions)
     return StreamRun(sink, checkpoint, query)
 
@@ -176,7 +154,7 @@ def start_running_word_hash(stream: DataFrame, sink: str, checkpoint: str, hash_
         counts = tokens.groupBy("field").agg(F.count(F.lit(1)).alias("count"))
         totals.add(counts.select(F.lit(hash_name).alias("hash"), "*", hash_block(HASH_BLOCKS, "field")), epoch)
 
-    writer = _write_fresh(stream, sink, keys_path, write)
+    writer = fresh_writer(stream, keys_path or f"{sink}-keys", write)
     query = R.run(writer, checkpoint, trigger, stream.sparkSession, state_partitions)
     return StreamRun(sink, checkpoint, query)
 
