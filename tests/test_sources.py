@@ -46,6 +46,30 @@ def test_batch_insert_appends_and_counts(spark):
     assert spark.read.jdbc(url, "S", properties=DERBY).count() == 5 + 1203
 
 
+def test_query_scan_in_ranges(spark):
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    rows = [(i if i % 10 else None, str(i)) for i in range(200)]
+    spark.createDataFrame(rows, "k long, v string").write.jdbc(url, "R", properties=DERBY)
+    df = jdbc.query_scan(spark, url, "SELECT * FROM R", properties=DERBY, partition_column="k", partitions=5)
+    assert df.rdd.getNumPartitions() == 5
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(((k and str(k), v) for k, v in rows), key=repr)
+    spread = df.rdd.mapPartitions(lambda p: [sum(1 for _ in p)]).collect()
+    assert max(spread) < 100
+    none = jdbc.query_scan(spark, url, 'SELECT * FROM R WHERE "k" < 0', properties=DERBY, partition_column="k")
+    assert none.collect() == []
+
+
+def test_a_task_that_failed_after_its_commit_repeats_no_rows(spark):
+    url = derby_students(spark)
+    new = spark.createDataFrame([(10 + i, i, f"n{i}") for i in range(50)], "id long, age int, name string").repartition(3).cache()
+    for part in (new, new.where("id < 0"), new):  # the third stands for attempts that repeat the first ones
+        jdbc.stage_rows(part, url, "STAGED", DERBY, batch_size=7)
+    assert jdbc.insert_staged(spark, new.columns, url, "S", "STAGED", DERBY) == 50
+    assert sorted(r.id for r in spark.read.jdbc(url, "S", properties=DERBY).collect()) == [1, 2, 3, 4, 5, *range(10, 60)]
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", properties=DERBY)
+    assert [r[0] for r in tables.collect()] == ["S"]
+
+
 def test_text_lines(spark, tmp_path):
     path = tmp_path / "lines.txt"
     path.write_text("a b a\n\n  x\n", encoding="utf-8")
