@@ -9,33 +9,33 @@ the pages differ: the slot that holds the article is marked as such, or else is
 the smallest container of the frame with most of the running text.  Inside such an
 unmarked slot, a page's own article or main element goes first.
 
-A host of any size is dealt out in cohorts, so no task holds more than one; a
-page alone on its host is a cohort by itself.
+Pages are sorted by host and cut into cohorts as they stream by, so a task holds a
+batch and a cohort, however large a host is; a page alone on its host is a cohort by
+itself.  Time and memory grow with the length of a page, however malformed it is.
 
 Defined cases: a null page is an empty page and has an empty text.  Unclosed
 elements end with their parent.  A null URL counts as a host.  Rows may repeat.
+Texts are never cut; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import whole_groups
-
 COHORT = 64
-#: Hosts with more pages than this are dealt to several tasks.
-HOST_PAGES = 1024
 
 TAGS = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?/][^>]*>"
+    # A tag that never ends is text, with all that follows; so no part of a page is searched twice.
+    r"|(?P<rest><[a-zA-Z!?/].*)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -54,6 +54,14 @@ ASIDE_NAMES = re.compile(
     r"|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Blocks inside the main text that are no part of it; other names there may well be an author's own.
+INNER_ASIDE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|newsletter|popup|promo\w*|replies|respond|share|sharing"
+    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+#: Elements that hold a title or running text, never dropped for their names.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 hgroup blockquote pre table thead tbody tfoot tr td th dt dd figure".split()) | INLINE
 #: Names that tell how a page is laid out, such as has-sidebar, not what an element is.
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 MAIN = frozenset(["article", "main"])
@@ -68,15 +76,16 @@ CONTAINERS = frozenset(["", *"html body main article section div table tbody tr
 class Node:
     """An element: its mark (tag and names), where it stands, and its own text pieces."""
 
-    __slots__ = ("aside", "children", "mark", "name", "parent")
+    __slots__ = ("aside", "children", "in_main", "mark", "name", "parent")
 
     def __init__(self, name: str, names: str, parent: Node | None):
         self.name, self.parent = name, parent
         self.mark = f"{name} {re.sub(r'[0-9]+', '0', names)}".strip()
-        in_main = parent is not None and any(n.name in MAIN for n in parent.lineage())
+        self.in_main = parent is not None and (parent.in_main or parent.name in MAIN)
+        named = (INNER_ASIDE_NAMES if self.in_main else ASIDE_NAMES) if names and name not in NEVER_ASIDE | PROSE else None
         # A header inside an article holds the article's own title.
-        self.aside = (name in ASIDE and not (name == "header" and in_main)) or bool(
-            names and name not in NEVER_ASIDE and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))
+        self.aside = (name in ASIDE and not (name == "header" and self.in_main)) or bool(
+            named and named.search(LAYOUT_NAMES.sub("", names))
         )
         self.children: list[Node | str] = []
 
@@ -89,32 +98,41 @@ class Node:
 
 def parse(html: str | None) -> Node:
     """The elements of a page."""
-    root = node = Node("", "", None)
+    root = Node("", "", None)
+    path, opened = [root], Counter()  # the elements open at this point, and how many of each name
     at = 0
     html = html or ""
+
+    def close() -> None:
+        opened[path.pop().name] -= 1
+
     for tag in TAGS.finditer(html):
+        if tag["rest"]:
+            break
         if tag.start() > at:
-            node.children.append(html[at : tag.start()])
+            path[-1].children.append(html[at : tag.start()])
         at = tag.end()
         if tag[3] is None:
             continue
         name = tag[3].lower()
         if tag[2]:
-            opened = next((n for n in node.lineage() if n.name == name), None)
-            if opened is not None and opened.parent is not None:
-                node = opened.parent
+            if opened[name]:
+                while path[-1].name != name:
+                    close()
+                close()
             continue
         if name not in INLINE:
             # A block ends inline elements left open, and blocks that it can't be part of.
-            while node.parent is not None and (node.name in INLINE or node.name == "p" or name in UNCLOSED.get(node.name, ())):
-                node = node.parent
+            while len(path) > 1 and (path[-1].name in INLINE or path[-1].name == "p" or name in UNCLOSED.get(path[-1].name, ())):
+                close()
         names = " ".join("".join(m) for m in NAMES.findall(tag[4])) if tag[4] else ""
-        child = Node(name, names, node)
-        node.children.append(child)
+        child = Node(name, names, path[-1])
+        path[-1].children.append(child)
         if name not in VOID and not tag[4].endswith("/"):
-            node = child
+            path.append(child)
+            opened[name] += 1
     if at < len(html):
-        node.children.append(html[at:])
+        path[-1].children.append(html[at:])
     uncover_main(root)
     return root
 
@@ -148,6 +166,20 @@ def elements(root: Node) -> Iterator[Node]:
             stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
 
 
+def outermost(nodes: list[Node], wanted: Callable[[Node], bool]) -> list[Node]:
+    """Elements that are ``wanted``, in page order, without those inside of others."""
+    out, stack = [], list(reversed(nodes))
+    while stack:
+        node = stack.pop()
+        if node.aside:
+            continue
+        if wanted(node):
+            out.append(node)
+        else:
+            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+    return out
+
+
 def text_of(nodes: list[Node]) -> str:
     """Text of elements without asides: one line per block, single blanks inside."""
     lines: list[str] = []
@@ -218,10 +250,12 @@ def main_slot(pages: list[Node]) -> str | None:
             if node.mark in frame:
                 # Later elements of equal size lie deeper.
                 order.setdefault(node.mark, len(order))
-        for node in elements(page):
-            own = sum(len(c) for c in node.children if isinstance(c, str) and not c.isspace())
-            for above in node.lineage() if own else ():
-                sizes[above.mark] += own
+        held: Counter[Node] = Counter()
+        for node in reversed(list(elements(page))):  # inner elements before outer ones
+            held[node] += sum(len(c) for c in node.children if isinstance(c, str) and not c.isspace())
+            sizes[node.mark] += held[node]
+            if node.parent is not None:
+                held[node.parent] += held[node]
     known = [m for m in order if m.split(" ")[0] in MAIN] or [m for m in order if marked_main(m)]
     if known:
         return max(known, key=lambda m: sizes[m])
@@ -237,16 +271,34 @@ def main_texts(pages: list[str | None]) -> list[str]:
     slot = main_slot([root for root in roots if any(isinstance(c, Node) for c in root.children)])
     out = []
     for root in roots:
-        found = [n for n in elements(root) if n.mark == slot]
+        found = outermost([root], lambda n: n.mark == slot)
         # Pages built otherwise than the rest have main elements of their own, or are taken whole.
         if not found or not marked_main(found[0].mark):
-            own = [n for n in elements(root) if n.name in MAIN]
-            found = [n for n in own if not found or any(m in found for m in n.lineage())] or found
-        outer = [n for n in found if not any(m is not n and m in found for m in n.lineage())]
-        out.append(text_of(outer or [root]))
+            found = outermost(found or [root], lambda n: n.name in MAIN) or found
+        out.append(text_of(found or [root]))
     return out
 
 
+def cohorts(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Cut pages sorted by host into groups of one host, ``size`` pages at most."""
+    held: pd.DataFrame | None = None  # pages of a host that the next batch may continue
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        held = None
+        if rows.empty:
+            continue
+        last = rows["host"].iloc[-1]
+        for host, group in rows.groupby("host", sort=False):
+            for at in range(0, len(group), size):
+                part = group.iloc[at : at + size]
+                if host == last and len(part) < size:
+                    held = part
+                else:
+                    yield part
+    if held is not None:
+        yield held
+
+
 def extract_main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", cohort: int = COHORT
 ) -> DataFrame:
@@ -256,27 +308,11 @@ def extract_main_text(
     rows = pages.select(
         host.alias("host"), F.col(f"`{id_col}`").cast("string").alias("id"), url.alias("url"), F.col(f"`{html_col}`").alias("html")
     )
-    # At most 10,000 hosts hold over a ten-thousandth of all pages.
-    counts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    large = max(HOST_PAGES, (counts.agg(F.sum("n")).first()[0] or 0) // 10_000)
-    spread = counts.where(F.col("n") > large).select("host", F.ceil(F.col("n") / HOST_PAGES).alias("shares"))
-    dealt = (
-        rows.join(F.broadcast(spread), "host", "left")
-        .withColumn("share", F.coalesce(F.pmod(F.xxhash64("id", "url"), F.col("shares")), F.lit(0)))
-        .select("host", "share", "id", "url", "html")
-        .repartition("host", "share")
-        .sortWithinPartitions("host", "share", "id", "url")
-    )
-
-    def cohorts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pages of one host at a time, ``cohort`` at most."""
-        for batch in batches:
-            for _, group in batch.groupby(["host", "share"], sort=False):
-                for at in range(0, len(group), cohort):
-                    yield group.iloc[at : at + cohort]
+    # Ranges of hosts and ids, so that a host of any size is spread over as many tasks as it needs.
+    dealt = rows.repartitionByRange("host", "id", "url").sortWithinPartitions("host", "id", "url")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in cohorts(whole_groups(batches, ["host", "share"])):
+        for group in cohorts(batches, cohort):
             yield pd.DataFrame({"id": group["id"], "url": group["url"], "text": main_texts(group["html"].tolist())})
 
     texts = dealt.mapInPandas(extract, "id string, url string, text string")

@@ -6,10 +6,12 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 import zlib
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,6 +204,35 @@ def test_elements_around_the_main_text_are_no_asides():
     assert html.main_texts([cards] * 3) == ["Text"] * 3
 
 
+def test_names_inside_the_main_text_drop_no_prose():
+    page = (
+        '<article><header class="entry-header"><h1 class="header">Title</h1></header>%s<div class="share">Share</div>'
+        '<div class="post-comments"><p>Nice!</div></article>'
+    )
+    for inner, text in {
+        'See the <span class="notice">important</span> word.': "See the important word.",
+        '<p class="related">Related work</p><div class="banner-text">More</div>': "Related work\nMore",
+        '<a title="a > b" href=it\'s>Link</a> end': "Link end",
+    }.items():
+        assert html.main_texts([page % inner] * 3) == [f"Title\n{text}"] * 3
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "</b>", "<i>", '<a x="', "<a x='>", "<!-- ", "<p", "<div></i>", "<article>", '<a "'])
+def test_malformed_pages_take_linear_time(piece):
+    start = time.process_time()
+    html.main_texts([piece * (200_000 // len(piece)) + end for end in ("", ">", "text</div>")])
+    assert time.process_time() - start < 20
+
+
+def test_cohorts_are_cut_from_the_stream():
+    hosts = ["a"] * 5 + ["b"] + ["c"] * 9 + ["d"] * 3
+    pages = pd.DataFrame({"host": hosts, "id": range(len(hosts))})
+    for step in (1, 2, 7, 100):
+        found = list(html.cohorts((pages.iloc[i : i + step] for i in range(0, len(pages), step)), 3))
+        assert [(g["host"].iloc[0], len(g)) for g in found] == [("a", 3), ("a", 2), ("b", 1), ("c", 3), ("c", 3), ("c", 3), ("d", 3)]
+        assert [i for g in found for i in g["id"]] == list(range(len(hosts)))
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/1", "same"), (2, "http://a/\r\n2", "same"), (3, None, None), (4, "u", ""), (5, "u: v", "é\r\n\r\n" * 9), (None, "n", "same")]
     pages = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, offset int").repartition(2)
