@@ -37,5 +37,5 @@ def ordered_row_number(df: DataFrame, order: list[Column], name: str = "rank",
         .alias("_off"),
     ).fillna(0, subset=["_off"])
     return numbered.join(F.broadcast(offsets), "_pid").select(
-        *df.columns, (F.col("_off") + F.col("_pos") + 1).cast("int").alias(name)
+        *df.columns, (F.col("_off") + F.col("_pos") + 1).alias(name)
     )

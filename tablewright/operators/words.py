@@ -22,7 +22,7 @@ def word_counts(lines: DataFrame, col: str = "value") -> DataFrame:
 def ranked_counts(counts: DataFrame) -> DataFrame:
     """Rank words by count descending, then word ascending (code points)."""
     ranked = ordered_row_number(counts, [F.desc("count"), F.asc("word")], "rank")
-    return ranked.select("rank", "word", "count")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
 def approx_distinct_words(lines: DataFrame, col: str = "value", rsd: float = 0.01) -> DataFrame:
