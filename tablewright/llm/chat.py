@@ -6,8 +6,10 @@ named user.  The mask lists the character spans of the assistant's words, which
 are the ones a model is trained to produce.  System turns instruct all sides:
 they are rendered as they are and have no perspective of their own.
 
-Long dialogues come in parts of ``part_turns`` consecutive turn numbers, so no
-row and no task has to hold more than a part, however long a dialogue is.
+Long dialogues come in parts of ``part_turns`` turns, so no row and no task has to hold
+a whole dialogue.  Each part begins with the system turns of earlier parts, every text of
+them once, as they still instruct it.  Turns are numbered by one distributed sort, so a
+dialogue of any length is cut by position, whatever its turn numbers are.
 
 Defined cases: turns are ordered by number, then speaker, then text; turns
 without a number come first.  Rows that repeat a whole turn are one turn.  A
@@ -22,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.ranking import ordered_row_number
+
 SYSTEM = "system"
 PART_TURNS = 256
 
@@ -40,25 +44,32 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     said = (
         turns.select(
             "conv_id",
-            F.floor(F.coalesce("turn", F.lit(0)) / part_turns).alias("part"),
             "turn",
             F.when(speaker == "", "unknown").otherwise(speaker).alias("speaker"),
             F.coalesce("text", F.lit("")).alias("said"),
         )
-        .groupBy("conv_id", "part", "turn", "speaker", "said")
-        .agg(F.lit(1).alias("one"))
+        .distinct()
         # Tells dialogues without an id apart.
         .withColumn("own", F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(F.struct("turn", "speaker", "said")), 256)).otherwise(""))
     )
-    parts = said.groupBy("conv_id", "own", "part").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns")
+    numbered = ordered_row_number(said, [F.col(c) for c in ("conv_id", "own", "turn", "speaker", "said")], "at")
+    starts = numbered.groupBy(F.col("conv_id").alias("dialogue"), F.col("own").alias("alone")).agg(F.min("at").alias("start"))
+    same = F.col("conv_id").eqNullSafe(F.col("dialogue")) & (F.col("own") == F.col("alone"))
+    placed = numbered.join(starts, same).select(
+        "conv_id", "own", F.floor((F.col("at") - F.col("start")) / part_turns).alias("part"), "at", "speaker", "said"
+    )
+    system = placed.where(F.lower("speaker") == SYSTEM).groupBy(F.col("conv_id").alias("dialogue"), F.col("own").alias("alone"), "speaker", "said")
+    system = system.agg(F.min("at").alias("at"), F.min("part").alias("first_part"))
+    later = placed.select("conv_id", "own", "part").where("part > 0").distinct().join(system, same & (F.col("part") > F.col("first_part")))
+    parts = placed.unionByName(later.select(placed.columns)).groupBy("conv_id", "own", "part").agg(
+        F.sort_array(F.collect_list(F.struct("at", "speaker", "said"))).alias("turns")
     )
     people = (
         said.where(F.lower("speaker") != SYSTEM)
         .select(F.col("conv_id").alias("dialogue"), F.col("own").alias("alone"), F.col("speaker").alias("participant"))
         .distinct()
     )
-    seen = parts.join(people, F.col("conv_id").eqNullSafe(F.col("dialogue")) & (F.col("own") == F.col("alone")))
+    seen = parts.join(people, same)
 
     def head(t: Column) -> Column:
         return (

@@ -272,5 +272,34 @@ def test_chat_from_every_side(spark):
     assert [ann.text[s.start : s.stop] for s in ann.train_spans] == ["Hi <\u200b|end|><|end|>", "Bye<|end|>"]
     assert [found[1, "bob"].text[s.start : s.stop] for s in found[1, "bob"].train_spans] == ["<|end|>"]
     parts = chat.perspectives(turns.where("conv_id = 1"), part_turns=2)
-    assert sorted((r.participant, r.part, r.n_turns) for r in parts.collect()) == [("ann", 0, 2), ("ann", 1, 2), ("bob", 0, 2), ("bob", 1, 2)]
+    assert sorted((r.participant, r.part, r.n_turns) for r in parts.collect()) == [("ann", 0, 2), ("ann", 1, 3), ("bob", 0, 2), ("bob", 1, 3)]
     assert chat.perspectives(turns.limit(0)).count() == 0
+
+
+def brute_perspectives(rows: list[tuple], part_turns: int) -> dict:
+    """Parts of one made-up dialogue of (turn, role, text), by position, with the system turns so far."""
+    ordered = sorted({(t is not None, t or 0, who, text) for t, who, text in rows})
+    out = {}
+    for me in {who for *_, who, _ in ordered} - {"system"}:
+        for part, at in enumerate(range(0, len(ordered), part_turns)):
+            own = ordered[at : at + part_turns]
+            earlier = dict.fromkeys(text for *_, who, text in ordered[:at] if who == "system")
+            text, spans = "", []
+            for who, said in [*(("system", t) for t in earlier), *((who, text) for *_, who, text in own)]:
+                text += "<|system|>\n" if who == "system" else "<|assistant|>\n" if who == me else f"<|user name={who}|>\n"
+                start = len(text)
+                text += f"{said}<|end|>\n"
+                spans += [(start, len(text) - 1)] if who == me else []
+            out[me, part] = (len(earlier) + len(own), text, spans)
+    return out
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_long_dialogues_keep_their_system_turns(spark, numbered):
+    rng = random.Random(6)
+    roles = ["system", *["ann", "bob"] * 10]
+    rows = [(i if numbered else None, rng.choice(roles), f"text {i % 590}") for i in range(600)]
+    turns = spark.createDataFrame([(7, *r) for r in rows] + [(8, 0, "eve", "alone")], "conv_id long, turn int, role string, text string")
+    found = chat.perspectives(turns.repartition(5)).where("conv_id = 7").collect()
+    got = {(r.participant, r.part): (r.n_turns, r.text, [tuple(s) for s in r.train_spans]) for r in found}
+    assert len(found) == 6 and got == brute_perspectives(rows, chat.PART_TURNS)
