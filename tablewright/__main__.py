@@ -20,6 +20,7 @@ from tablewright.plans import (
     scorecard_jobs,
     stream_jobs,
     topic_jobs,
+    user_jobs,
     word_jobs,
 )
 
@@ -59,6 +60,9 @@ JOBS = {
     "stream_offset_ranges": stream_jobs.stream_offset_ranges,
     "running_word_hash_stream": stream_jobs.running_word_hash_stream,
     "topic_ingest_stream": stream_jobs.topic_ingest_stream,
+    "daily_actions_stream": stream_jobs.daily_actions_stream,
+    "user_daily_profile_job": user_jobs.user_daily_profile_job,
+    "repayment_vintage_job": user_jobs.repayment_vintage_job,
     "rule_request_rejects": rule_jobs.rule_request_rejects,
 }
 
