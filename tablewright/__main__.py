@@ -61,6 +61,8 @@ JOBS = {
     "running_word_hash_stream": stream_jobs.running_word_hash_stream,
     "topic_ingest_stream": stream_jobs.topic_ingest_stream,
     "daily_actions_stream": stream_jobs.daily_actions_stream,
+    "applicant_master_job": scorecard_jobs.applicant_master_job,
+    "score_migration_job": scorecard_jobs.score_migration_job,
     "user_daily_profile_job": user_jobs.user_daily_profile_job,
     "repayment_vintage_job": user_jobs.repayment_vintage_job,
     "rule_request_rejects": rule_jobs.rule_request_rejects,

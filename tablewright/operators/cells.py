@@ -146,10 +146,14 @@ def create_cell_table(spark: SparkSession, name: str, location: str, families: l
     """
     if spark.catalog.tableExists(name):
         return False
-    fams = ",".join(families)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({CELL_SCHEMA}) USING parquet "
-        f"PARTITIONED BY (family) LOCATION '{location}' "
-        f"TBLPROPERTIES ('cell.families' = '{fams}')"
+        f"PARTITIONED BY (family) LOCATION {_literal(location)} "
+        f"TBLPROPERTIES ('cell.families' = {_literal(','.join(families))})"
     )
     return True
+
+
+def _literal(text: str) -> str:
+    """A text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from tablewright import workspace
 from tablewright.functions.digest import register_md5_or_empty
+from tablewright.operators import identities, migration
 from tablewright.operators import cells as C
 from tablewright.operators import scorecard as S
 from tablewright.operators.stability import stability
@@ -109,6 +110,18 @@ def latest_applicant_per_identity(spark: SparkSession, tables_dir: str) -> DataF
     return S.latest_submissions(read_table(spark, tables_dir, "applicants"))
 
 
+def applicant_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The applicant master; rows without an identity go to a quarantine table."""
+    applicants = read_table(spark, tables_dir, "applicants")
+    identities.without_identity(applicants).write.parquet(f"{workspace.run_dir(spark, 'applicant_master')}/quarantine")
+    return identities.applicant_master(applicants)
+
+
+def score_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How stored total scores move from each month end to the next."""
+    return migration.score_migration(read_table(spark, tables_dir, "score_cells"))
+
+
 def score_table_ddl() -> str:
     return ", ".join(f"{c} STRING" for c in S.SCORE_COLUMNS)
 
@@ -399,3 +412,46 @@ SELECT p.rowkey, p.valid_from,
 FROM periods p JOIN c ON c.rowkey = p.rowkey AND c.version <= p.valid_from
 GROUP BY p.rowkey, p.valid_from
 """
+
+SCORE_MIGRATION_SQL = """
+WITH cells AS (
+  SELECT rowkey, version, value, CAST(date_trunc('month', make_timestamp(version * 1000)) AS DATE) AS month
+  FROM score_cells WHERE family = 'cf' AND qualifier = 'sumGrade'),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM cells),
+ends AS (
+  SELECT m.month, rowkey, arg_max(value, (version, value)) AS value
+  FROM months m JOIN cells c ON c.month <= m.month GROUP BY ALL),
+scores AS (
+  SELECT month, rowkey, CASE WHEN regexp_full_match(value, '[0-9]{1,9}') THEN CAST(value AS INTEGER) END AS score FROM ends)
+SELECT b.month, a.score AS score_before, b.score AS score_after, count(*) AS row_keys
+FROM scores a JOIN scores b ON b.rowkey = a.rowkey AND b.month = a.month + INTERVAL 1 MONTH
+GROUP BY ALL
+"""
+
+APPLICANT_MASTER_SQL = r"""
+WITH named AS (
+  SELECT *, replace(trim(individual_identity, ' '), 'x', 'X') AS identity,
+         trim(split_part(trim(ocr_birth, ' '), 'T', 1), ' ') AS birth,
+         regexp_replace(regexp_replace(individual_card_mobile, '[ -]', '', 'g'), '^\+86', '') AS bare
+  FROM applicants),
+latest AS (
+  SELECT * FROM named WHERE identity <> ''
+  QUALIFY row_number() OVER (
+    PARTITION BY identity
+    ORDER BY apply_time DESC, individual_identity DESC, individual_name DESC NULLS LAST, individual_card_mobile DESC NULLS LAST,
+             ocr_birth DESC NULLS LAST) = 1),
+typed AS (
+  SELECT identity, individual_name AS name,
+         CASE WHEN regexp_full_match(birth, '[0-9]{8}') THEN try_cast(birth[1:4] || '-' || birth[5:6] || '-' || birth[7:8] AS DATE)
+              WHEN regexp_full_match(birth, '[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}') THEN try_cast(replace(birth, '/', '-') AS DATE)
+         END AS birth_date,
+         CASE WHEN regexp_full_match(bare, '[0-9]{11}') THEN bare END AS mobile,
+         list_sum(list_transform(range(1, 18), lambda i: coalesce(try_cast(identity[i] AS INTEGER), 0) * (CAST(pow(2, 18 - i) AS INTEGER) % 11))) AS total
+  FROM latest)
+SELECT identity, name, birth_date, mobile,
+       CASE WHEN NOT regexp_full_match(identity, '[0-9]{17}[0-9X]') THEN 'malformed'
+            WHEN identity[18] <> '10X98765432'[CAST(total % 11 AS INTEGER) + 1] THEN 'wrong_check'
+            WHEN birth_date IS NULL THEN 'no_birth'
+            WHEN identity[7:14] <> strftime(birth_date, '%Y%m%d') THEN 'wrong_birth' ELSE 'ok' END AS verdict
+FROM typed
+"""

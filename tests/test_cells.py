@@ -112,3 +112,10 @@ def test_update_leaves_other_partitions_alone(spark, tmp_path):
     update_in_place(spark, "runs_apart", update, "id", ["run_status"], partition_col="dt")
     assert files("a") == before[0] and files("b") != before[1]
     assert sorted((r.id, r.run_status) for r in spark.table("runs_apart").collect()) == [(1, 0), (2, 3)]
+
+
+def test_family_names_may_hold_quotes(spark, tmp_path):
+    families = ["o'x", "back\\slash", "cf"]
+    assert C.create_cell_table(spark, "cells_quoted", f"{tmp_path}/it's here", families)
+    properties = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES cells_quoted").collect()}
+    assert properties["cell.families"] == ",".join(families)
