@@ -21,7 +21,7 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger:
     log (``keys_path``, by default beside the table), in its own ``epoch=N``
     folder, and then logs their done.  A replayed micro-batch finds the same
     records fresh and replaces its own folder, so nothing is lost or doubled;
-    a copy redelivered at any later time is recognised by the key log.
+    a copy redelivered at any later time is recognised by the log.
     """
 
     def land(fresh: DataFrame, epoch: int) -> None:
