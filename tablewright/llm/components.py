@@ -17,7 +17,8 @@ from tablewright.workspace import cut_lineage
 
 def _point_at_smallest(edges: DataFrame, towards_larger: bool) -> DataFrame:
     """Replace each edge (node, other) by (other, smallest neighbour of node)."""
-    smallest = edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
+    # Stored, so that Spark can split the join at a node with very many neighbours.
+    smallest = cut_lineage(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low")))
     moved = edges.join(smallest, "node")
     if towards_larger:
         pairs = moved.where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))

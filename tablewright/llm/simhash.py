@@ -225,13 +225,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, node_rows: in
 
 
 def _components(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``print, root, component_id`` of each distinct fingerprint of ``id, print``."""
+    """``print, component_id`` of each distinct fingerprint of ``id, print``."""
     distinct = prints.groupBy("print").agg(F.min("id").alias("low"))
     roots = connected_components(fingerprint_links(distinct.select("print"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", F.coalesce("root", "print").alias("root"), "low"
+    # Stored, as are the minima, so that Spark can split the join at a large component.
+    rooted = cut_lineage(
+        distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+            "print", F.coalesce("root", "print").alias("root"), "low"
+        )
     )
-    return rooted.join(rooted.groupBy("root").agg(F.min("low").alias("component_id")), "root")
+    lowest = cut_lineage(rooted.groupBy("root").agg(F.min("low").alias("component_id")))
+    return rooted.join(lowest, "root").select("print", "component_id")
 
 
 def near_duplicates(
@@ -245,7 +249,7 @@ def near_duplicates(
     prints = cut_lineage(
         docs.select(F.col(f"`{id_col}`").alias("id"), fingerprint_column(F.col(f"`{text_col}`"), shingle_words).alias("print"))
     )
-    found = prints.join(_components(prints, max_bits).select("print", "component_id"), "print")
+    found = prints.join(_components(prints, max_bits), "print")
     return found.select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -258,19 +262,15 @@ def one_of_each(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """One whole row of each component, that with the smallest id, with the columns of ``docs``."""
-    ident = F.col(f"`{id_col}`")
-    rows = docs.select(
-        ident.alias("id"),
-        fingerprint_column(F.col(f"`{text_col}`"), shingle_words).alias("print"),
-        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"),
-    )
-    prints = cut_lineage(rows.select("id", "print"))
-    # Per distinct fingerprint at most one row can stay; then one per component.
-    first = F.struct(F.col("id").isNull().alias("unknown"), F.col("id"))
-    stays = _components(prints, max_bits).groupBy("root").agg(
-        F.min(F.struct(F.col("low").isNull().alias("unknown"), F.col("low").alias("id"), "print")).alias("best")
-    )
-    of_print = rows.join(stays.select(F.col("best.print").alias("print")), "print", "left_semi")
-    kept = of_print.groupBy("print").agg(F.min_by("row", first).alias("row"))
+    """One whole row of each component, that with the smallest id, with the columns of ``docs``.
+
+    A null id is above every other; of rows that share the smallest id, one stays.
+    """
+    ident, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    # Names a row by id and text, so that fingerprints are computed once and texts are not stored.
+    key = F.struct(ident.isNull().alias("unknown"), ident.alias("id"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("digest"))
+    prints = cut_lineage(docs.select(key.alias("id"), fingerprint_column(text, shingle_words).alias("print")))
+    stays = _components(prints, max_bits).select(F.col("component_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    kept = rows.join(stays, "key", "left_semi").dropDuplicates(["key"])
     return kept.select(*(F.col(f"row.`{name}`").alias(name) for name in docs.columns))

@@ -12,7 +12,8 @@ response; the others are revisits, which refer to it and hold no payload.
 Defined cases: a null payload is an empty payload.  A null id is above every
 other; rows that repeat the smallest id and the payload are all responses.  Line
 breaks in a URL are percent-encoded, as they would end its header.  Archives
-left by failed attempts are never in the index.
+left by failed attempts are never in the index.  An empty table gives an empty
+index.  A record is held in memory whole, one at a time; other columns are not kept.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -33,17 +35,27 @@ INDEX = "file string, offset long, length long, url string, payload_digest strin
 MIN_REVISIT = 0
 #: Bytes between two records that are still read along, and the most in one read.
 GAP, READ = 64 * 1024, 8 * 1024 * 1024
+#: Bytes of archives that one task reads back.
+TASK_BYTES = 8 * READ
+#: Hadoop's names of stores, where the file library has another.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def store_uri(folder: str) -> str:
+    """The folder's URI as the file library spells it."""
+    scheme, mark, rest = folder.partition("://")
+    return SCHEMES.get(scheme.lower(), scheme) + mark + rest
+
+
 def _file_system(folder: str):
     """The store of a folder, by the folder's URI, and the path within it."""
     from pyarrow.fs import FileSystem
 
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(store_uri(folder))
 
 
 def _record(page: str, url: str | None, payload: bytes, first: str | None, date: str) -> tuple[bytes, str]:
@@ -177,9 +189,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     columns=["page", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"],
                 )
 
+    # Rows of an index are small whatever they stand for, so the number of tasks follows the archives' bytes.
+    n_bytes = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / TASK_BYTES))
     return (
         index.select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / (8 * READ)))
+        .repartition(tasks, "file", F.floor(F.col("offset") / READ))
         .sortWithinPartitions("file", "offset")
         .mapInPandas(
             read,

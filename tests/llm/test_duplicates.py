@@ -12,6 +12,7 @@ import pytest
 import xxhash
 
 from tablewright.llm import decontamination, exact_dedup, repeats, simhash
+from tablewright.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, digest string, row int"  # the last two clash with inner names
 
@@ -145,6 +146,61 @@ def test_contained_items(spark, docs, texts):
     assert decontamination.clean_documents(given, tests).count() == given.count() - 3
 
 
+def test_short_and_unspaced_items_are_found_as_by_brute_force(spark):
+    def split(text: str | None) -> list[str]:
+        out, word = [], ""
+        for c in [*(text or "").lower(), " "]:
+            unspaced = "\u3040" <= c <= "\u30ff" or "\u4e00" <= c <= "\u9fff" or "\u0e00" <= c <= "\u0e7f"
+            if word and (unspaced or not c.isalnum()):
+                out.append(word)
+                word = ""
+            if c.isalnum():
+                if unspaced:
+                    out.append(c)
+                else:
+                    word += c
+        return out
+
+    def runs(found: list[str], k: int) -> set[tuple[str, ...]]:
+        return {tuple(found[i : i + k]) for i in range(len(found) - k + 1)}
+
+    # Made-up test items and texts.
+    items = ["What is Kafka?", "Yes", "水的沸点是多少度,请回答。", "富士山の高さ", "เมืองหลวง", "one two three four five six", None, "", "?!"]
+    filler = "some ordinary words before and after "
+    texts = [filler + (i or "") + " " + filler for i in items] + [i and i.upper() for i in items]
+    texts += ["我问你水的沸点是多少度请回答吧谢谢", "日本の富士山の高さは", "what was kafka", "水的沸点", "yes, yes", "one two three four five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own = split(item)
+            wanted = runs(own, min(5, len(own))) if own else set()
+            found = len(wanted & runs(split(text), min(5, len(own))))
+            if wanted and found >= 0.8 * len(wanted):
+                expected.add((d, i, found, len(wanted), len(own)))
+    assert len(expected) > 12
+    found = decontamination.contained_items(docs, tests, block_items=4).collect()
+    assert {(r.doc_id, r.item_id, r.n_found, r.n_shingles, r.n_words) for r in found} == expected
+    # A word such as "yes" is no leak in a longer text, only by itself.
+    gone = {d for d, i, *_ in expected if i != 1} | {len(items) + 1}
+    assert {r.doc_id for r in decontamination.clean_documents(docs, tests).collect()} == set(range(len(texts))) - gone
+
+
+def test_near_duplicates_of_which_rows_share_an_id(spark):
+    # The words of a text differ from row to row, but for copies; the ids don't.
+    texts = ["alpha beta gamma delta", "alpha beta gamma delta", "one two three four", None, ""]
+    docs = spark.createDataFrame([(i, t) for i in (7, None) for t in texts], "doc_id long, text string")
+    kept = simhash.one_of_each(docs).collect()
+    assert Counter((r.doc_id, r.text or "") for r in kept) == {(7, t): 1 for t in ("", *texts[1:3])}
+
+
+def test_components_of_a_star(spark):
+    edges = spark.range(1, 3000).selectExpr("0L AS a", "id AS b").union(spark.createDataFrame([(5000, 5001), (5001, 5002), (9, 9)], "a long, b long"))
+    found = {r.node: r.root for r in connected_components(edges).collect()}
+    assert found == {**dict.fromkeys(range(1, 3000), 0), 5001: 5000, 5002: 5000}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.duplicate_report(none).count() == exact_dedup.distinct_documents(none).count() == 0

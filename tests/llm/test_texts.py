@@ -253,6 +253,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_records(warc.write_archives(pages.limit(0), folder + "-empty"), folder).count() == 0
 
 
+def test_archives_are_read_by_several_tasks_from_any_store(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id AS page_id", "concat('http://a.example/', id) AS url", "repeat(sha2(string(id), 256), 20) AS html")
+    read = warc.read_records(warc.write_archives(pages.repartition(4), str(tmp_path / "pages")), str(tmp_path / "pages"))
+    tasks = {r.task for r in read.select(F.spark_partition_id().alias("task")).collect()}
+    assert read.count() == 400 and len(tasks) > 1
+    assert warc.store_uri("s3a://bucket/a/b") == "s3://bucket/a/b"
+    assert [warc.store_uri(f) for f in ("/data/a", "file:///a", "hdfs://host:1/a")] == ["/data/a", "file:///a", "hdfs://host:1/a"]
+
+
 def test_chat_from_every_side(spark):
     # Made-up dialogue; one text tries to forge a marker.
     rows = [
