@@ -1,11 +1,11 @@
-"""Jobs over the behaviour log: a profile table for selection rules, repayment by cohort."""
+"""Jobs over the behaviour log: a profile table for selection rules, repayment by cohort, user segments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import workspace
-from tablewright.operators import behaviour
+from tablewright.operators import behaviour, segments
 from tablewright.sources.tables import read_table
 
 
@@ -28,6 +28,11 @@ def repayment_vintage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.repayment_vintages(behaviour.user_actions(read_table(spark, tables_dir, "user_actions")))
 
 
+def user_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All users in five segments of similar recency, frequency and money."""
+    return segments.user_segments(behaviour.user_actions(read_table(spark, tables_dir, "user_actions")))
+
+
 # Reference SQL (DuckDB dialect).
 _ACTIONS_SQL = """
 WITH acts AS (
