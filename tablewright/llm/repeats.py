@@ -12,14 +12,18 @@ Copies of a text count within a batch before anything is shuffled, as do equal
 rows of different texts, so common passages don't flood their groups.  An anchor
 that is very frequent, such as a stock phrase amid ever different words, has no
 group of its own: its runs are counted one by one, which Spark spreads by run.
+A first pass over the texts counts the anchors, so that only suffixes of frequent
+ones need be stored.
 
 Words are runs of anything but ASCII white space.  Defined cases: a null text
-has no words; texts shorter than a window stay as they are; rows may repeat ids.
+has no words; texts shorter than a window stay as they are; equal rows are copies
+that repeat each other, and rows may repeat ids; an empty table gives none.  A text
+is hashed whole by one task, however long it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,15 +35,14 @@ from tablewright.workspace import run_dir
 
 WINDOW = 35
 ANCHOR = 8
-#: Bytes kept of a run's hash, which is compared within its anchor's group only.
-KEPT = 6
+#: Bytes of a run's hash, which is compared within its anchor's group only.
+HASH_BYTES = 8
 #: Words that a task hashes at once.
 CHUNK_WORDS = 500_000
 #: Rows of an anchor that a task compares by itself.
 GROUP_ROWS = 100_000
-#: At most so many anchors are named as frequent to all tasks (16 MB); in a corpus
-#: where more have over GROUP_ROWS, groups may be larger.
-FREQUENT_ANCHORS = 2_000_000
+
+SUFFIX_SCHEMA = "anchor long, key long, check long, start int, n int, runs binary"
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,7 +70,7 @@ def _suffix_rows(texts: list[tuple[int, int, np.ndarray]], window: int, anchor:
     runs, anchors, text, place = runs[inside], anchors[inside], text[inside], place[inside]
     starts = np.nonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]))))[0]
     stops = np.append(starts[1:], len(runs))
-    packed = runs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT].tobytes()
+    packed = runs.astype("<u8").tobytes()
     rows = pd.DataFrame(
         {
             "anchor": anchors[starts].view(np.int64),
@@ -75,7 +78,7 @@ def _suffix_rows(texts: list[tuple[int, int, np.ndarray]], window: int, anchor:
             "check": np.array([t[1] for t in texts])[text[starts]],
             "start": place[starts].astype(np.int32),
             "n": (stops - starts).astype(np.int32),
-            "runs": [packed[a * KEPT : b * KEPT] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)],
+            "runs": [packed[a * HASH_BYTES : b * HASH_BYTES] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)],
         }
     )
     # From the third equal row on, it is known to repeat: it needs no group.
@@ -86,11 +89,11 @@ def _suffix_rows(texts: list[tuple[int, int, np.ndarray]], window: int, anchor:
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of words covered by repeated runs, for rows with whole anchor groups."""
-    sizes = rows["runs"].str.len().to_numpy() // KEPT
-    data = np.frombuffer(b"".join(rows["runs"]), dtype=np.uint8).reshape(-1, KEPT)
-    runs = np.zeros((len(data), 8), dtype=np.uint8)
-    runs[:, :KEPT] = data
-    runs = runs.view("<u8").ravel()
+    known = rows[rows["runs"].isna()]
+    known = known[["key", "check", "start"]].assign(stop=known["start"] + known["n"])
+    rows = rows[rows["runs"].notna()]
+    sizes = rows["n"].to_numpy()
+    runs = np.frombuffer(b"".join(rows["runs"]), dtype="<u8")
     group = np.repeat(pd.factorize(rows["anchor"])[0], sizes)
     order = np.lexsort((runs, group))
     same = (runs[order][1:] == runs[order][:-1]) & (group[order][1:] == group[order][:-1])
@@ -111,7 +114,7 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
             "stop": found["start"].to_numpy() + place[last] + 1,
         }
     )
-    return spans.drop_duplicates()
+    return pd.concat([known, spans]).drop_duplicates()
 
 
 def repeated_spans(
@@ -120,7 +123,7 @@ def repeated_spans(
     """``key, check, spans`` of every text with repeated runs.
 
     Texts are named by two hashes; ``spans`` are ranges of places where
-    repeated runs start.  Suffixes are stored below ``folder``.
+    repeated runs start.  Suffixes of frequent anchors are stored below ``folder``.
     """
 
     def stored(name: str, df: DataFrame) -> DataFrame:
@@ -146,35 +149,33 @@ def repeated_spans(
                 yield _suffix_rows(held, window, anchor)
 
     texts = docs.select(F.xxhash64(text).alias("key"), F.crc32(text).alias("check"), text.alias("text"))
-    rows = stored(
-        "suffixes", texts.mapInPandas(suffixes, "anchor long, key long, check long, start int, n int, runs binary")
-    )
-    known = rows.where("runs is null").select("key", "check", "start", (F.col("start") + F.col("n")).alias("stop"))
-    asked = rows.where("runs is not null")
-
-    most = max(group_rows, asked.count() // FREQUENT_ANCHORS)
-    frequent = F.broadcast(stored("frequent", asked.groupBy("anchor").count().where(F.col("count") > most).select("anchor")))
-    grouped = (
-        asked.join(frequent, "anchor", "left_anti")
-        .drop("n")
+    rows = texts.mapInPandas(suffixes, SUFFIX_SCHEMA)
+    counts = rows.groupBy("anchor").count()
+    frequent = stored("frequent", counts.where(F.col("count") > group_rows).select("anchor"))
+    spans = (
+        rows.join(frequent, "anchor", "left_anti")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(
             lambda batches: map(_repeated, whole_groups(batches, ["anchor"])), "key long, check long, start int, stop int"
         )
     )
+    if not frequent.isEmpty():
+        spans = spans.union(_counted(stored("suffixes", rows.join(frequent, "anchor", "left_semi")), stored))
+    return spans.groupBy("key", "check").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
-    each = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.substring("runs", i * KEPT + 1, F.lit(KEPT)))
-    single = asked.join(frequent, "anchor", "left_semi").select(
-        "anchor", "key", "check", "start", F.posexplode(each).alias("place", "run")
-    )
+
+def _counted(rows: DataFrame, stored: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """The spans of repeated runs, found by counting each run by itself."""
+    known = rows.where("runs is null").select("key", "check", "start", (F.col("start") + F.col("n")).alias("stop"))
+    place = F.sequence(F.lit(0), F.col("n") - 1)
+    each = F.transform(place, lambda i: F.substring("runs", i * HASH_BYTES + 1, F.lit(HASH_BYTES)))
+    single = rows.where("runs is not null").select("anchor", "key", "check", "start", F.posexplode(each).alias("place", "run"))
     # Read back, the counts have no partitioning, so that Spark can split the join at very frequent runs.
     again = stored("again", single.groupBy("anchor", "run").count().where("count > 1").select("anchor", "run"))
     start = F.col("start") + F.col("place")
     counted = single.join(again, ["anchor", "run"]).select("key", "check", start.alias("start"), (start + 1).alias("stop"))
-
-    spans = known.union(grouped).union(counted)
-    return spans.groupBy("key", "check").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return known.union(counted)
 
 
 def without_repeats(
