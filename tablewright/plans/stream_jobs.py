@@ -10,11 +10,9 @@ from tablewright.streaming import actions, deliveries, ingest
 from tablewright.streaming import records as R
 from tablewright.streaming import word_streams as WS
 
-LINES_GLOB = "line_records.parquet"
-
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.record_stream(spark, tables_dir, file_glob=LINES_GLOB)
+    return R.table_stream(spark, tables_dir, "line_records")
 
 
 def _parts(spark: SparkSession) -> int:
@@ -75,8 +73,7 @@ def topic_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_actions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily figures per action, from the behaviour log read as a stream."""
     out = workspace.run_dir(spark, "daily_actions")
-    reader = spark.readStream.schema(read_table(spark, tables_dir, "user_actions").schema)
-    log = reader.option("pathGlobFilter", "user_actions.parquet").option("maxFilesPerTrigger", R.BATCH_FILES).parquet(tables_dir)
+    log = R.table_stream(spark, tables_dir, "user_actions", read_table(spark, tables_dir, "user_actions").schema)
     actions.start_daily_actions(log, f"{out}/sink", f"{out}/checkpoint", state_partitions=_parts(spark))
     return actions.daily_actions(spark, f"{out}/sink")
 

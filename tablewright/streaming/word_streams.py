@@ -101,6 +101,7 @@ def start_interval_offset_ranges(stream: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None,
                                  state_partitions: int | None = None) -> StreamRun:
     """Offset range per interval and partition; copies change no min or max."""
+    R.create_epochs(stream.sparkSession, sink, PARTIAL_RANGES)
     writer = stream.writeStream.foreachBatch(
         R.epoch_writer(sink, lambda b: interval_offset_partials(b, seconds))
     )

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import time
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tablewright.plans import stream_jobs
 from tablewright.sources.topics import RECORD_SCHEMA
 from tablewright.streaming import ingest
 from tablewright.streaming import records as R
@@ -217,3 +220,40 @@ def test_totals_rewrite_only_the_blocks_touched(spark, tmp_path):
     assert len(parquet_files(tmp_path / "totals/rows")) <= len(before) + 1  # however many epochs
     read = totals.read(touched)._jdf.queryExecution().executedPlan().toString()
     assert "Location: InMemoryFileIndex(1 paths)" in read
+
+
+def lines_table(spark, tmp_path, batches):
+    """A folder of tables whose line records lie in several files."""
+    folder = tmp_path / "tables" / "line_records.parquet"
+    os.makedirs(folder)
+    for i, rows in enumerate(batches):
+        write_batch(spark, str(folder), i, rows)
+    return str(tmp_path / "tables")
+
+
+def test_offset_ranges_of_a_table_in_several_files(spark, tmp_path):
+    got = stream_jobs.stream_offset_ranges(spark, lines_table(spark, tmp_path, BATCHES)).collect()
+    s0, s2, s4 = (T0 + dt.timedelta(seconds=k) for k in (0, 2, 4))
+    assert {(r.batch_start, r.topic, r.partition, r.from_offset, r.until_offset) for r in got} == {
+        (s0, "lines", 0, 0, 3), (s0, "lines", 1, 0, 1), (s2, "lines", 1, 1, 3), (s4, "lines", 1, 3, 4),
+    }
+    assert len(got) == 4
+
+
+def test_offset_ranges_before_the_first_record(spark, tmp_path):
+    assert stream_jobs.stream_offset_ranges(spark, lines_table(spark, tmp_path, [])).collect() == []
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_jobs.stream_vocab_size(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("parts", [[], ["day"]])
+def test_daily_actions_of_a_table_in_several_files(spark, tmp_path, parts):
+    rows = [(i, f"u{i % 3}", "Click", 10, T0, T0, str(i % 2)) for i in range(8)]
+    schema = "action_id long, user_id string, action string, amount long, action_time timestamp_ntz, ingest_time timestamp_ntz, day string"
+    table = str(tmp_path / "user_actions.parquet")
+    spark.createDataFrame(rows, schema).repartition(3).write.partitionBy(*parts).parquet(table)
+    got = [tuple(r) for r in stream_jobs.daily_actions_stream(spark, str(tmp_path)).collect()]
+    assert got == [(T0.date(), "click", 8, 3, 80, 0)]
