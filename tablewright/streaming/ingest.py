@@ -8,9 +8,7 @@ from tablewright.sources.topics import decoded
 from tablewright.streaming import records as R
 from tablewright.streaming.dedup import fresh_writer
 
-LANDED_SCHEMA = (
-    "topic string, partition int, offset long, key string, value string, timestamp timestamp_ntz, epoch long"
-)
+LANDED_SCHEMA = "topic string, partition int, offset long, key string, value string, timestamp timestamp_ntz"
 
 
 def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
@@ -23,6 +21,7 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger:
     records fresh and replaces its own folder, so nothing is lost or doubled;
     a copy redelivered at any later time is recognised by the log.
     """
+    R.create_epochs(stream.sparkSession, table, LANDED_SCHEMA)
 
     def land(fresh: DataFrame, epoch: int) -> None:
         decoded(fresh).write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
@@ -33,4 +32,4 @@ def start_topic_ingest(stream: DataFrame, table: str, checkpoint: str, trigger:
 
 def landed(spark: SparkSession, table: str) -> DataFrame:
     """The landed records (without the epoch that wrote them)."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(table).drop("epoch")
+    return R.read_epochs(spark, table, LANDED_SCHEMA).drop("epoch")

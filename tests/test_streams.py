@@ -257,3 +257,13 @@ def test_daily_actions_of_a_table_in_several_files(spark, tmp_path, parts):
     spark.createDataFrame(rows, schema).repartition(3).write.partitionBy(*parts).parquet(table)
     got = [tuple(r) for r in stream_jobs.daily_actions_stream(spark, str(tmp_path)).collect()]
     assert got == [(T0.date(), "click", 8, 3, 80, 0)]
+
+
+def test_ingest_of_a_table_in_several_files(spark, tmp_path):
+    got = stream_jobs.topic_ingest_stream(spark, lines_table(spark, tmp_path, BATCHES)).collect()
+    expected = {(*r[:4], r[4].decode("utf-8"), r[5]) for rows in BATCHES for r in rows}
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_ingest_before_the_first_record(spark, tmp_path):
+    assert stream_jobs.topic_ingest_stream(spark, lines_table(spark, tmp_path, [])).collect() == []
